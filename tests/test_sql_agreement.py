@@ -6,6 +6,7 @@ import pytest
 
 from livearrivals import jobs
 from livearrivals.operators import board as board_module
+from tests.conftest import data_root
 from tests.compare import diff, duck, spark_rows, sql_rows, sql_text
 
 # Job and the SQL file, beside the operators, that states its result.
@@ -26,13 +27,28 @@ CASES = {
     "table_scan": jobs.table_scan,
     "redact_fetch_errors": jobs.redact_fetch_errors,
     "union_feeds": jobs.union_feeds,
+    "decode_payload": jobs.decode_payload,
+    "project_fields": jobs.project_fields,
+    "strip_zulu": jobs.strip_zulu,
+    "parse_timestamps": jobs.parse_timestamps,
+    "seconds_to_minutes": jobs.seconds_to_minutes_job,
+    "clean_arrivals": jobs.clean_arrivals,
+    "clean_wire_roundtrip": jobs.clean_wire_roundtrip,
+    "dedup_keep_first": jobs.dedup_keep_first,
+    "feed_health": jobs.feed_health,
+    "clean_stream_scan": jobs.clean_stream_scan,
+    "insert_if_absent": jobs.insert_if_absent,
+    "key_conflicts": jobs.key_conflicts,
+    "reject_summary": jobs.reject_summary,
 }
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_sql(spark, sf001, name):
-    df = CASES[name](spark, sf001)
-    con = duck(sf001)
+def test_job_equals_sql(spark, name, data):
+    tables = str(data_root() / data)
+    df = CASES[name](spark, tables)
+    con = duck(tables)
     cols, expected = sql_rows(con, sql_text(board_module.__file__, name))
     assert df.columns == cols
     got = spark_rows(df)
