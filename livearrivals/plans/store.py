@@ -23,9 +23,10 @@ def new_table_rows(valid: DataFrame, stored: DataFrame, order: Sequence[str], st
     """Valid incoming rows that become table rows, with their new ``seq``.
 
     First per key in arrival order, minus keys already stored, numbered in
-    arrival order above ``start_after``.
+    arrival order above ``start_after``. ``msg_id`` is kept when present.
     """
-    first = keep_first(valid.select(*order, *CLEAN_COLUMNS), order)
+    ids = ["msg_id"] if "msg_id" in valid.columns and "msg_id" not in order else []
+    first = keep_first(valid.select(*order, *ids, *CLEAN_COLUMNS), order)
     new = insert_if_absent(first, stored)
     return assign_seq(new, start_after, order)
 
@@ -36,12 +37,14 @@ def store_rows(
     batch_id: int,
     rejects_root: str,
     order: Sequence[str] = ARRIVAL_ORDER,
+    log_root: str | None = None,
 ) -> bool:
     """Validate ``clean_rows`` and append the new first rows to ``table``.
 
     Rejected rows (with ``reject_reason``) are written once per batch to
     ``rejects_root``; a batch already appended is skipped, so replays are
-    harmless. Returns whether rows were appended in this call.
+    harmless. With ``log_root``, the appended rows are also written there
+    with their ``msg_id``. Returns whether rows were appended in this call.
     """
     checked = validate_rows(clean_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -52,6 +55,13 @@ def store_rows(
         valid = checked.where(F.col("valid"))
         stored = table.read()
         rows = new_table_rows(valid, stored, order, max_seq(stored))
-        return table.append(rows.select(*TABLE_COLUMNS), batch_id)
+        if log_root is None:
+            return table.append(rows.select(*TABLE_COLUMNS), batch_id)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_once(rows.select("seq", "msg_id", *CLEAN_COLUMNS), log_root, f"batch-{batch_id:012d}")
+            return table.append(rows.select(*TABLE_COLUMNS), batch_id)
+        finally:
+            rows.unpersist()
     finally:
         checked.unpersist()

@@ -36,9 +36,17 @@ def _maybe_broadcast(df: DataFrame, n: int) -> DataFrame:
     return F.broadcast(df) if n <= MAX_BROADCAST_TICKS else df
 
 
-def _bounds(ticks: DataFrame) -> tuple[int, object, object]:
-    row = ticks.agg(F.count("as_of").alias("n"), F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
-    return int(row["n"]), row["lo"], row["hi"]
+def _bounds(ticks: DataFrame) -> tuple[int, Column, Column]:
+    """Count, first and last tick instant (as literal Columns; micros in between)."""
+    row = ticks.agg(
+        F.count("as_of").alias("n"),
+        F.unix_micros(F.min("as_of")).alias("lo"),
+        F.unix_micros(F.max("as_of")).alias("hi"),
+    ).first()
+    n = int(row["n"])
+    lo = row["lo"] if n else 0
+    hi = row["hi"] if n else 0
+    return n, F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
 
 
 def boards_at_ticks(
@@ -54,7 +62,8 @@ def boards_at_ticks(
 
     ``rows`` are table rows; a row counts at tick ``t`` when it is observed at
     or before ``t`` (NULL passes), inserted strictly before ``t`` (when
-    ``inserted_at`` names such a column), and expires strictly after ``t``.
+    ``inserted_at`` names such a column; NULL means stored before any tick),
+    and expires strictly after ``t``.
     Ticks without rows contribute none.
     """
     n, lo, hi = _bounds(ticks)
@@ -63,19 +72,16 @@ def boards_at_ticks(
     q = filter_imminent(roster_filter(rows, roster, lines), horizon).select(*keep)
     if n == 0:
         q = q.where(F.lit(False))
-        lo = hi = "1970-01-01T00:00:00Z"
-    lo_c = F.lit(lo).cast("timestamp") if isinstance(lo, str) else F.lit(lo)
-    hi_c = F.lit(hi).cast("timestamp") if isinstance(hi, str) else F.lit(hi)
-    starts = [lo_c, F.col("observed_at")] + ([F.col(inserted_at)] if inserted_at else [])
+    starts = [lo, F.col("observed_at")] + ([F.col(inserted_at)] if inserted_at else [])
     start = F.greatest(*starts)
-    end = F.least(F.col("expires_at"), hi_c)
+    end = F.least(F.col("expires_at"), hi)
     spans = q.where(F.col("expires_at").isNotNull() & (start <= end)).withColumn(
         "_b", F.explode(F.sequence(_bucket(start, BOARD_BUCKET_SECONDS), _bucket(end, BOARD_BUCKET_SECONDS)))
     )
     tb = ticks.select("tick_id", F.col("as_of").alias("_t"), _bucket(F.col("as_of"), BOARD_BUCKET_SECONDS).alias("_b"))
     cond = (F.col("_t") < F.col("expires_at")) & (F.col("observed_at").isNull() | (F.col("observed_at") <= F.col("_t")))
     if inserted_at:
-        cond = cond & (F.col(inserted_at) < F.col("_t"))
+        cond = cond & (F.col(inserted_at).isNull() | (F.col(inserted_at) < F.col("_t")))
     live = spans.join(_maybe_broadcast(tb, n), "_b").where(cond)
     group = ["tick_id", *BOARD_GROUP]
     payload = ["minutes_to_station", "expected_arrival", "towards", "destination_name"]
@@ -107,7 +113,7 @@ def ticks_at_or_before(df: DataFrame, value: str, out: str, ticks: DataFrame) ->
         F.col("_t").alias("_gap_lo"), F.col("_next").alias("_gap_hi"), F.col("_i").alias("_gap_i"),
         F.explode(F.sequence(_bucket(F.col("_t"), PURGE_BUCKET_SECONDS), _bucket(F.col("_next"), PURGE_BUCKET_SECONDS))).alias("_gb"),
     )
-    inside = v.isNotNull() & (v >= F.lit(lo)) & (v < F.lit(hi))
+    inside = v.isNotNull() & (v >= lo) & (v < hi)
     tagged = df.withColumn("_gb", F.when(inside, _bucket(v, PURGE_BUCKET_SECONDS)))
     joined = tagged.join(
         _maybe_broadcast(gaps, n),
@@ -116,8 +122,8 @@ def ticks_at_or_before(df: DataFrame, value: str, out: str, ticks: DataFrame) ->
     )
     result = (
         F.when(v.isNull(), F.lit(None))
-        .when(v < F.lit(lo), F.lit(0))
-        .when(v >= F.lit(hi), F.lit(n))
+        .when(v < lo, F.lit(0))
+        .when(v >= hi, F.lit(n))
         .otherwise(F.col("_gap_i"))
         .cast("int")
     )

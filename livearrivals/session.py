@@ -31,6 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and spark.sparkContext.master.startswith("local"):
+        # In local mode the local disk is the shared storage: every task and
+        # any restart run on this machine.
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="livearrivals-")
+        spark.conf.set(CHECKPOINT_DIR_CONF, value)
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"

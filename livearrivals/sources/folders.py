@@ -41,7 +41,9 @@ def token() -> str:
     return uuid.uuid4().hex[:10]
 
 
-def write_once(df: DataFrame, root: str, prefix: str, fmt: str = "parquet") -> str | None:
+def write_once(
+    df: DataFrame, root: str, prefix: str, fmt: str = "parquet", partition_by: list[str] | None = None
+) -> str | None:
     """Write ``df`` to ``root/<prefix>-<token>`` unless ``prefix`` is committed.
 
     Returns the folder written, or None when an earlier run committed it.
@@ -50,13 +52,26 @@ def write_once(df: DataFrame, root: str, prefix: str, fmt: str = "parquet") -> s
     if committed_children(spark, root, prefix + "-"):
         return None
     path = f"{root.rstrip('/')}/{prefix}-{token()}"
-    df.write.format(fmt).mode("errorifexists").save(path)
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 
-def read_committed(spark: SparkSession, root: str, prefix: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Union of every committed folder under ``root`` starting with ``prefix``."""
+def read_committed(spark: SparkSession, root: str, prefix: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+    """Union of every committed folder under ``root`` starting with ``prefix``.
+
+    With ``schema`` an empty result is an empty DataFrame of that schema;
+    without it (for folders with partition columns) it is None.
+    """
     paths = [f"{root.rstrip('/')}/{n}" for n in committed_children(spark, root, prefix)]
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(paths)
+        return spark.createDataFrame([], schema) if schema is not None else None
+    if schema is not None:
+        return spark.read.schema(schema).format(fmt).load(paths)
+    frames = [spark.read.format(fmt).load(p) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
