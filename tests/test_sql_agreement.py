@@ -4,8 +4,7 @@ from collections import Counter
 
 import pytest
 
-from livearrivals import jobs
-from livearrivals.operators import board as board_module
+from livearrivals import jobs, operators, stream_jobs, streaming
 from tests.conftest import data_root
 from tests.compare import diff, duck, spark_rows, sql_rows, sql_text
 
@@ -42,6 +41,16 @@ CASES = {
     "reject_summary": jobs.reject_summary,
 }
 
+# Streaming jobs and the SQL file, beside the streaming code, stating their result.
+STREAM_CASES = {
+    "stream_clean": stream_jobs.stream_clean,
+    "raw_stream_scan": stream_jobs.raw_stream_scan,
+    "raw_sink": stream_jobs.raw_sink,
+    "stream_dedup": stream_jobs.stream_dedup,
+    "stream_expiry": stream_jobs.stream_expiry,
+    "stream_board": stream_jobs.stream_board,
+}
+
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -49,9 +58,20 @@ def test_job_equals_sql(spark, name, data):
     tables = str(data_root() / data)
     df = CASES[name](spark, tables)
     con = duck(tables)
-    cols, expected = sql_rows(con, sql_text(board_module.__file__, name))
+    cols, expected = sql_rows(con, sql_text(operators.__file__, name))
     assert df.columns == cols
     got = spark_rows(df)
     assert Counter(got) == Counter(expected), diff(got, expected)
     if name == "sort_by_recency":
         assert got == expected
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_job_equals_sql(spark, name, data):
+    tables = str(data_root() / data)
+    df = STREAM_CASES[name](spark, tables)
+    cols, expected = sql_rows(duck(tables), sql_text(streaming.__file__, name))
+    assert df.columns == cols
+    got = spark_rows(df)
+    assert Counter(got) == Counter(expected), diff(got, expected)
