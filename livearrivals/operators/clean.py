@@ -20,8 +20,27 @@ def _others(df: DataFrame, *drop: str) -> list[str]:
     return [c for c in df.columns if c not in drop]
 
 
+def spread_messages(messages: DataFrame) -> DataFrame:
+    """Spread messages over all cores before the CPU-bound JSON parse.
+
+    A topic folder written as few large Parquet row groups scans as fewer
+    partitions than there are cores, and the parse would run on a handful of
+    tasks. Only then are the messages dealt round-robin (one narrow shuffle
+    of the raw bytes); a large input that already splits into many
+    partitions is left as it is. Streaming DataFrames are left to the
+    source's own partitioning.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Replace the ``value`` bytes with ``json_str``, their UTF-8 text."""
+    raw = spread_messages(raw)
     return raw.select(*_others(raw, "value"), decode_payload(F.col("value")).alias("json_str"))
 
 

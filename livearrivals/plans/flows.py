@@ -10,7 +10,7 @@ from livearrivals import session
 from livearrivals.functions.payload import decode_payload
 from livearrivals.functions.wire import from_wire_json
 from livearrivals.operators.board import arrivals_board
-from livearrivals.operators.clean import clean_arrivals
+from livearrivals.operators.clean import clean_arrivals, spread_messages
 from livearrivals.plans.store import store_rows
 from livearrivals.schema import CLEAN_COLUMNS, TABLE_COLUMNS
 from livearrivals.sources import tables as T
@@ -25,6 +25,7 @@ MAX_FEEDS = 10_000
 
 def decode_clean_messages(messages: DataFrame) -> DataFrame:
     """Clean-topic messages to the nine clean columns, other columns kept."""
+    messages = spread_messages(messages)
     others = [c for c in messages.columns if c != "value"]
     return messages.select(*others, *from_wire_json(decode_payload(F.col("value"))))
 

@@ -8,9 +8,13 @@ a board tick serves the board as the table then stands.
 Each micro-batch advances the clock to the latest publish time it carries.
 The ticks it passes and its messages are settled together by the set-based
 replay in ``livearrivals.plans.ticks``: one Spark job per output, not one per
-tick. Outputs (rejects, board snapshots per tick, table snapshots per purge,
-the table and a progress record) are written once per batch id, so a batch
-replayed after a restart is skipped.
+tick. Outputs are written once per batch id, so a batch replayed after a
+restart is skipped: rejects, the board of every board tick (sorted by
+tick_id), the rows each purge deleted (tagged with the purge), the table as
+it stands after the batch, and a progress record. Live, a batch carries one
+tick or none, so every purge rewrites the table; when a replay carries many
+purges in one batch, the tables between them are never read, and writing
+each would cost rows x purges, so only their deletions are written.
 """
 
 from __future__ import annotations
@@ -140,17 +144,16 @@ class TickedStore:
                 return
             rows = present.withColumn("_epoch", F.lit(0)).select(*TABLE_COLUMNS, "_epoch", "_free").unionByName(
                 inserted.select(*TABLE_COLUMNS, "_epoch", "_free")
-            )
-            last_present = F.least(F.col("_free") - 1, F.lit(n_purges))
-            snapshots = rows.where(F.col("_epoch") + 1 <= last_present).withColumn(
-                "purge_index", F.explode(F.sequence(F.col("_epoch") + 1, last_present))
-            )
-            write_once(
-                snapshots.select(*TABLE_COLUMNS, "purge_index").sortWithinPartitions("purge_index"),
-                self.purges_root,
-                prefix,
-            )
-            self.table.replace(rows.where(F.col("_free") > F.lit(n_purges)).select(*TABLE_COLUMNS))
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                # Each purge's deletions, tagged with the purge (1 = first of the batch).
+                removed = rows.where(F.col("_free") <= F.lit(n_purges)).select(
+                    *TABLE_COLUMNS, F.col("_free").alias("purge_index")
+                )
+                write_once(removed.sortWithinPartitions("purge_index"), self.purges_root, prefix)
+                self.table.replace(rows.where(F.col("_free") > F.lit(n_purges)).select(*TABLE_COLUMNS))
+            finally:
+                rows.unpersist()
         finally:
             inserted.unpersist()
 

@@ -29,12 +29,15 @@ def purge_batch(table_root: str, report_root: str, initial: str | None = None):
     """``foreachBatch`` handler: purge the table at each purge tick, in order.
 
     The batch's ticks are settled together: each row's deletion tick is
-    found by a bucketed as-of join, the table as it stands after every tick
-    is written in one job (``purges``, sorted by ``purge_index``), the report
-    (tick_id, as_of, deleted, remaining) comes from counts per tick, and the
-    table after the last tick becomes current. Should that fail, the ticks
-    are purged one at a time, and a failing tick is logged and reported with
-    NULL counts while later ticks still run.
+    found by a bucketed as-of join, the rows each tick deletes are written
+    in one job (sorted by ``purge_index``), the report (tick_id, as_of,
+    deleted, remaining) comes from counts per tick, and the table is
+    rewritten without them. A live clock delivers one purge tick per batch,
+    so each purge rewrites the table; a replayed batch of many ticks writes
+    their deletions and one table, since the tables between them are never
+    read. Should that fail, the ticks are purged one at a time, and a
+    failing tick is logged and reported with NULL counts while later ticks
+    still run.
     """
 
     def handle(ticks: DataFrame, batch_id: int) -> None:
@@ -57,7 +60,7 @@ def purge_batch(table_root: str, report_root: str, initial: str | None = None):
     return handle
 
 
-def purge_together(table: ArrivalsTable, due: DataFrame, snapshots_path: str) -> DataFrame:
+def purge_together(table: ArrivalsTable, due: DataFrame, removed_path: str) -> DataFrame:
     """Purge at every tick of ``due`` in one pass; returns the report rows."""
     spark = due.sparkSession
     current = table.read()
@@ -67,11 +70,10 @@ def purge_together(table: ArrivalsTable, due: DataFrame, snapshots_path: str) ->
     ).drop("_c").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         instants = due.select("as_of").distinct().count()
-        last = F.least(F.col("_free") - 1, F.lit(instants))
-        snapshots = tagged.where(last >= 1).withColumn("purge_index", F.explode(F.sequence(F.lit(1), last)))
-        snapshots.select(*TABLE_COLUMNS, "purge_index").sortWithinPartitions("purge_index").write.mode(
-            "errorifexists"
-        ).parquet(snapshots_path)
+        removed = tagged.where(F.col("_free") <= F.lit(instants))
+        removed.select(*TABLE_COLUMNS, F.col("_free").alias("purge_index")).sortWithinPartitions(
+            "purge_index"
+        ).write.mode("errorifexists").parquet(removed_path)
         total = tagged.count()
         deleted = tagged.where(F.col("_free") <= instants).groupBy(F.col("_free").alias("_i")).agg(
             F.count(F.lit(1)).alias("_deleted")
