@@ -8,7 +8,7 @@ from pyspark.sql import Column, functions as F
 CREDENTIAL_PARAMS = ("app_id", "app_key")
 
 # A credential parameter's value runs up to the next &, white space or quote.
-_CREDENTIAL_PATTERN = r"""(app_id|app_key)=[^&\s"']*"""
+CREDENTIAL_PATTERN = r"""(app_id|app_key)=[^&\s"']*"""
 
 
 def normalize_towards(towards: Column) -> Column:
@@ -21,4 +21,4 @@ def normalize_towards(towards: Column) -> Column:
 
 def redact_credentials(text: Column) -> Column:
     """Replace the values of ``app_id=`` and ``app_key=`` with ``***``."""
-    return F.regexp_replace(text, F.lit(_CREDENTIAL_PATTERN), F.lit("$1=***"))
+    return F.regexp_replace(text, F.lit(CREDENTIAL_PATTERN), F.lit("$1=***"))
