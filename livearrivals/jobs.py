@@ -128,8 +128,14 @@ def redact_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-line feeds merged into one, duplicates kept."""
-    return flows.union_line_feeds(T.feed_messages(_utc(spark), tables_dir))
+    """Per-line feeds merged into one, duplicates kept.
+
+    The raw topic is landed partitioned by polled line, each line's feed is
+    read from its own partition, and the feeds are unioned.
+    """
+    spark = _utc(spark)
+    landed = flows.land_by_line(T.feed_messages(spark, tables_dir), session.run_dir(spark, "feeds"))
+    return flows.union_line_feeds(flows.line_feeds(landed))
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:

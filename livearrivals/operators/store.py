@@ -30,13 +30,35 @@ def keep_first(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, key: Seque
     )
 
 
-def insert_if_absent(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def _and(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
+# Most incoming keys sent to every task to find the stored keys they hit.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def insert_if_absent(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str] = KEY, incoming_keys: int | None = None
+) -> DataFrame:
     """Incoming rows whose key the stored table does not hold.
 
     A NULL key part never matches, so such rows are kept. Incoming rows are not
     deduplicated among themselves here. Only the stored key columns are read.
+
+    When the caller knows the number of incoming keys and it is at most
+    ``MAX_BROADCAST_KEYS`` (a micro-batch), those keys are broadcast into a
+    semi join over the stored table: the large table streams through without
+    a shuffle and only the keys it shares with the batch are joined. Otherwise
+    both sides are shuffled on the key.
     """
     stored_keys = stored.select(*key)
+    if incoming_keys is not None and incoming_keys <= MAX_BROADCAST_KEYS:
+        batch_keys = incoming.select(*key).where(_and([F.col(k).isNotNull() for k in key])).distinct()
+        stored_keys = stored_keys.join(F.broadcast(batch_keys), list(key), "left_semi")
     return incoming.join(stored_keys, list(key), "left_anti")
 
 

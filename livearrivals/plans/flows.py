@@ -15,6 +15,7 @@ from livearrivals.plans.store import store_rows
 from livearrivals.schema import CLEAN_COLUMNS, TABLE_COLUMNS
 from livearrivals.sources import tables as T
 from livearrivals.sources.arrivals_table import ArrivalsTable
+from livearrivals.sources.folders import committed_children, write_once
 
 # Arrival order on the clean topic: one prediction per message.
 CLEAN_TOPIC_ORDER = ["published_at", "topic_partition", "topic_offset"]
@@ -31,7 +32,12 @@ def decode_clean_messages(messages: DataFrame) -> DataFrame:
 
 
 def line_feeds(raw: DataFrame) -> list[DataFrame]:
-    """The raw topic as one feed per polled line; NULL lines form their own feed."""
+    """One feed per polled line; NULL lines form their own feed.
+
+    Each feed is a filter on ``line_requested``; on a raw topic folder
+    partitioned by line (see ``land_by_line``) every feed reads only its own
+    partition, so the feeds together read the topic once.
+    """
     lines = raw.select("line_requested").distinct().limit(MAX_FEEDS + 1).collect()
     if len(lines) > MAX_FEEDS:
         raise ValueError(f"more than {MAX_FEEDS} polled lines")
@@ -43,9 +49,16 @@ def line_feeds(raw: DataFrame) -> list[DataFrame]:
     return feeds
 
 
-def union_line_feeds(raw_or_feeds) -> DataFrame:
+def land_by_line(raw: DataFrame, root: str) -> DataFrame:
+    """Land raw messages in a folder partitioned by polled line; read it back."""
+    path = write_once(raw, root, "by-line", partition_by=["line_requested"])
+    if path is None:
+        path = f"{root.rstrip('/')}/" + committed_children(raw.sparkSession, root, "by-line-")[0]
+    return raw.sparkSession.read.parquet(path).select(*raw.columns)
+
+
+def union_line_feeds(feeds: list[DataFrame]) -> DataFrame:
     """Merge per-line feeds into one, keeping duplicates, in no fixed order."""
-    feeds = line_feeds(raw_or_feeds) if isinstance(raw_or_feeds, DataFrame) else list(raw_or_feeds)
     return reduce(lambda a, b: a.unionByName(b), feeds)
 
 

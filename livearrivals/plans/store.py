@@ -19,16 +19,17 @@ from livearrivals.sources.arrivals_table import ArrivalsTable
 from livearrivals.sources.folders import write_once
 
 
-def new_table_rows(valid: DataFrame, stored: DataFrame, order: Sequence[str], start_after: int) -> DataFrame:
-    """Valid incoming rows that become table rows, with their new ``seq``.
-
-    First per key in arrival order, minus keys already stored, numbered in
-    arrival order above ``start_after``. ``msg_id`` is kept when present.
-    """
+def first_rows(valid: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first valid row per key in arrival order (``msg_id`` kept when present)."""
     ids = ["msg_id"] if "msg_id" in valid.columns and "msg_id" not in order else []
-    first = keep_first(valid.select(*order, *ids, *CLEAN_COLUMNS), order)
-    new = insert_if_absent(first, stored)
-    return assign_seq(new, start_after, order)
+    return keep_first(valid.select(*order, *ids, *CLEAN_COLUMNS), order)
+
+
+def new_table_rows(
+    first: DataFrame, stored: DataFrame, order: Sequence[str], start_after: int, incoming_keys: int | None = None
+) -> DataFrame:
+    """First rows whose key is not stored, numbered in arrival order above ``start_after``."""
+    return assign_seq(insert_if_absent(first, stored, incoming_keys=incoming_keys), start_after, order)
 
 
 def store_rows(
@@ -47,21 +48,22 @@ def store_rows(
     with their ``msg_id``. Returns whether rows were appended in this call.
     """
     checked = validate_rows(clean_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    first = None
+    rows = None
     try:
         rejected = checked.where(~F.col("valid")).drop("valid")
         write_once(rejected, rejects_root, f"batch-{batch_id:012d}")
         if table.committed_batch(batch_id):
             return False
-        valid = checked.where(F.col("valid"))
+        first = first_rows(checked.where(F.col("valid")), order).persist(StorageLevel.MEMORY_AND_DISK)
         stored = table.read()
-        rows = new_table_rows(valid, stored, order, max_seq(stored))
+        rows = new_table_rows(first, stored, order, max_seq(stored), incoming_keys=first.count())
         if log_root is None:
             return table.append(rows.select(*TABLE_COLUMNS), batch_id)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_once(rows.select("seq", "msg_id", *CLEAN_COLUMNS), log_root, f"batch-{batch_id:012d}")
-            return table.append(rows.select(*TABLE_COLUMNS), batch_id)
-        finally:
-            rows.unpersist()
+        write_once(rows.select("seq", "msg_id", *CLEAN_COLUMNS), log_root, f"batch-{batch_id:012d}")
+        return table.append(rows.select(*TABLE_COLUMNS), batch_id)
     finally:
-        checked.unpersist()
+        for df in (rows, first, checked):
+            if df is not None:
+                df.unpersist()
