@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from livearrivals import session
 from livearrivals.operators.clean import clean_arrivals
-from livearrivals.operators.store import assign_seq, max_seq
+from livearrivals.operators.store import assign_seq, insert_if_absent, max_seq
+from livearrivals.plans.store import first_rows
 from livearrivals.operators.validate import validate_rows
 from livearrivals.plans.ticks import boards_at_ticks, replay_inserts
 from livearrivals.schema import ARRIVAL_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_MESSAGE_SCHEMA, TABLE_COLUMNS
@@ -103,9 +104,9 @@ class TickedStore:
         if "pos" in self.order:
             order_fields.append(T.StructField("pos", T.IntegerType(), True))
         empty = self.spark.createDataFrame([], T.StructType(order_fields + list(CLEAN_SCHEMA.fields)))
-        self._advance(empty, upto_us, f"flush-{upto_us:020d}")
+        self._advance(empty, upto_us, f"flush-{upto_us:020d}", has_messages=False)
 
-    def _advance(self, valid: DataFrame, upto: int | None, prefix: str) -> None:
+    def _advance(self, valid: DataFrame, upto: int | None, prefix: str, has_messages: bool = True) -> None:
         last = self.clock()
         if upto is None or (last is not None and upto <= last):
             due = self.ticks.where(F.lit(False))
@@ -117,7 +118,8 @@ class TickedStore:
             due = self.ticks.where(cond)
         due = due.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._settle(valid, due, prefix)
+            if has_messages or due.limit(1).count():
+                self._settle(valid, due, prefix)
         finally:
             due.unpersist()
         if upto is not None:
@@ -128,9 +130,14 @@ class TickedStore:
         purge_ticks = due.where(F.col("kind") == "purge")
         board_ticks = due.where(F.col("kind") == "board")
         current = self.table.read()
-        inserted, present, n_purges = replay_inserts(
-            valid.select(*self.order, *CLEAN_COLUMNS), purge_ticks, current, self.order
-        )
+        candidates = valid.select(*self.order, *CLEAN_COLUMNS)
+        if purge_ticks.limit(1).count():
+            inserted, present, n_purges = replay_inserts(candidates, purge_ticks, current, self.order)
+        else:
+            # No purge in this batch: plain keep-first and insert-if-absent.
+            first = first_rows(candidates, self.order)
+            inserted = insert_if_absent(first, current, incoming_keys=None)
+            present, n_purges = None, 0
         inserted = assign_seq(inserted, max_seq(current), self.order).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if self.roster is not None and board_ticks.limit(1).count():
