@@ -288,6 +288,16 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.filter_line(_track(spark, tables_dir), [line] if line is not None else []).select(*TABLE_COLUMNS)
 
 
+def board_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles appearing on, updated on and leaving each stop's board between refresh ticks."""
+    from livearrivals.plans.ticks import board_changes as changes, boards_at_ticks
+
+    spark = _utc(spark)
+    ticks = T.clock_ticks(spark, tables_dir, "board")
+    boards = boards_at_ticks(_track(spark, tables_dir), T.line_roster(spark, tables_dir), ticks)
+    return changes(boards, ticks)
+
+
 def arrivals_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per board line, the newest live prediction under five minutes per vehicle and stop."""
     roster = T.line_roster(_utc(spark), tables_dir)

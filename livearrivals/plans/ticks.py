@@ -189,3 +189,43 @@ def replay_inserts(
     picked = grouped.select(*KEY, F.aggregate("_cands", start, step).getField("rows").alias("_rows"))
     inserted = picked.select(*KEY, F.inline("_rows"))
     return inserted, init, n
+
+
+def board_changes(boards: DataFrame, ticks: DataFrame) -> DataFrame:
+    """What changed on the board from one refresh tick to the next.
+
+    ``boards`` holds ``tick_id`` and the seven board columns for every tick
+    (ticks with an empty board have no rows); ``ticks`` the refresh ticks.
+    For each (line, vehicle, stop): ``appeared`` at a tick where it is shown
+    but was not at the previous tick, ``updated`` where it stays but its
+    countdown, expected time, direction or destination changed, and ``left``
+    at the first tick it is no longer shown. Each group's run of ticks is
+    ordered in its own window partition, so the work is spread by group.
+    """
+    order = Window.orderBy("as_of", "tick_id")
+    indexed = ticks.select("tick_id", "as_of", F.row_number().over(order).alias("_i"))
+    n = ticks.count()
+    last_index = n
+    on_board = boards.join(_maybe_broadcast(indexed, n), "tick_id")
+    w = Window.partitionBy(*BOARD_GROUP).orderBy("_i")
+    shown = ["minutes_to_station", "expected_arrival_local", "towards", "destination_name"]
+    prev = {c: F.lag(c).over(w) for c in shown}
+    marked = on_board.select(
+        "*",
+        F.lag("_i").over(w).alias("_prev_i"),
+        F.lead("_i").over(w).alias("_next_i"),
+        F.greatest(*[~F.col(c).eqNullSafe(prev[c]) for c in shown]).alias("_differs"),
+    )
+    appeared = marked.where(F.col("_prev_i").isNull() | (F.col("_prev_i") < F.col("_i") - 1)).select(
+        "_i", *BOARD_GROUP, *shown, F.lit("appeared").alias("change")
+    )
+    updated = marked.where((F.col("_prev_i") == F.col("_i") - 1) & F.col("_differs")).select(
+        "_i", *BOARD_GROUP, *shown, F.lit("updated").alias("change")
+    )
+    left = marked.where(
+        (F.col("_next_i").isNull() | (F.col("_next_i") > F.col("_i") + 1)) & (F.col("_i") < F.lit(last_index))
+    ).select((F.col("_i") + 1).alias("_i"), *BOARD_GROUP, *shown, F.lit("left").alias("change"))
+    events = appeared.unionByName(updated).unionByName(left)
+    return events.join(_maybe_broadcast(indexed, n), "_i").select(
+        "tick_id", "as_of", *BOARD_GROUP, "change", *shown
+    )

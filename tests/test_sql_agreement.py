@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from livearrivals import jobs, operators, stream_jobs, streaming
+from livearrivals import jobs, operators, plans, stream_jobs, streaming
 from tests.conftest import data_root
 from tests.compare import diff, duck, spark_rows, sql_rows, sql_text
 
@@ -75,3 +75,14 @@ def test_stream_job_equals_sql(spark, name, data):
     assert df.columns == cols
     got = spark_rows(df)
     assert Counter(got) == Counter(expected), diff(got, expected)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_board_changes_equal_sql(spark, data):
+    tables = str(data_root() / data)
+    df = jobs.board_changes(spark, tables)
+    cols, expected = sql_rows(duck(tables), sql_text(plans.__file__, "board_changes"))
+    assert df.columns == cols
+    got = spark_rows(df)
+    assert expected
+    assert Counter(got) == Counter(expected), diff(got, expected)
