@@ -143,6 +143,11 @@ def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.feed_health(T.feed_messages(_utc(spark), tables_dir))
 
 
+def line_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line and London hour: stored predictions, vehicles, stops and imminent ones."""
+    return R.line_activity(T.arrivals_track(_utc(spark), tables_dir))
+
+
 # -- the clean topic and the store ------------------------------------------------
 
 

@@ -52,3 +52,21 @@ def reject_summary(clean_rows: DataFrame) -> DataFrame:
         _count_if(missing_any()).alias("missing"),
         _count_if(too_long_any()).alias("too_long"),
     )
+
+
+def line_activity(table: DataFrame, tz: str = "Europe/London") -> DataFrame:
+    """Per line and local hour of observation: predictions, vehicles, stops, imminent share.
+
+    The hour is the wall-clock hour in ``tz`` (rows without an observation
+    time form their own NULL hour); ``imminent`` counts countdowns under five
+    minutes. One partial aggregate; the distinct counts are exact.
+    """
+    from livearrivals.functions.times import local_time
+
+    hour = F.date_trunc("hour", local_time(F.col("observed_at"), tz)).alias("local_hour")
+    return table.groupBy("line_name", hour).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.countDistinct("vehicle_id").alias("vehicles"),
+        F.countDistinct("station_name").alias("stops"),
+        _count_if(F.col("minutes_to_station") < 5).alias("imminent"),
+    )

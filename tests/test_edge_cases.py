@@ -222,3 +222,27 @@ def test_expiry_compares_instants_not_local_clock(spark):
     df = df.select("seq", F.col("e").cast("timestamp").alias("expires_at"))
     assert [r["seq"] for r in B.filter_live(df, "2026-10-25T00:58:00Z").collect()] == [1]
     assert [r["seq"] for r in S.filter_expired(df, "2026-10-25T01:02:00Z").collect()] == [2]
+
+
+def test_parse_payload_keeps_empty_arrays_and_nulls_apart(spark):
+    from livearrivals.operators.clean import explode_predictions, parse_messages
+
+    payloads = ["[]", "null", '{"vehicleId": "A"}', "[null]", json.dumps([GOOD, 5]), '[{"vehicleId"']
+    raw = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "msg_id bigint, value binary")
+    parsed = {r["msg_id"]: r["predictions"] for r in parse_messages(raw).collect()}
+    assert parsed[0] == []
+    assert parsed[1] is None
+    assert len(parsed[2]) == 1 and parsed[2][0]["vehicleId"] == "A" and parsed[2][0]["lineName"] is None
+    assert parsed[3] == [None]
+    assert parsed[4] is None and parsed[5] is None
+    exploded = explode_predictions(raw).collect()
+    assert sorted((r["msg_id"], r["pos"]) for r in exploded) == [(2, 0), (3, 0)]
+    assert [r["prediction"] for r in exploded if r["msg_id"] == 3] == [None]
+
+
+def test_decode_replaces_invalid_utf8(spark):
+    from livearrivals.operators.clean import decode_messages
+
+    # Made-up corrupted bytes: a lone continuation byte inside otherwise valid text.
+    raw = spark.createDataFrame([(1, b"[\"caf\xc3\xa9\x80\"]")], "msg_id bigint, value binary")
+    assert decode_messages(raw).first()["json_str"] == "[\"café�\"]"

@@ -39,6 +39,7 @@ CASES = {
     "insert_if_absent": jobs.insert_if_absent,
     "key_conflicts": jobs.key_conflicts,
     "reject_summary": jobs.reject_summary,
+    "line_activity": jobs.line_activity,
 }
 
 # Streaming jobs and the SQL file, beside the streaming code, stating their result.
