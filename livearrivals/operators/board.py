@@ -107,9 +107,47 @@ def recency_order() -> list[Column]:
 
 
 def rank_predictions(rows: DataFrame) -> DataFrame:
-    """Add ``row_num``: 1, 2, ... per (line, vehicle, stop), newest first."""
-    w = Window.partitionBy(*BOARD_GROUP).orderBy(*recency_order())
-    return rows.withColumn("row_num", F.row_number().over(w))
+    """Add ``row_num``: 1, 2, ... per (line, vehicle, stop), newest first.
+
+    Numbered without a window partition per group (see
+    ``number_within_groups``), so one busy vehicle and stop cannot pile up
+    in a single task.
+    """
+    return number_within_groups(rows, BOARD_GROUP, recency_order(), "row_num")
+
+
+def number_within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each group in ``order`` (a total order).
+
+    A range sort on (group, order) spreads even a group holding a large share
+    of the rows over many partitions; ``monotonically_increasing_id`` tags each
+    row with its partition and its place in it, and the ids are fixed by a
+    checkpoint. Per (partition, group) the rows are counted; a window over
+    those counts (one row per partition a group spans) gives the rows of the
+    group in earlier partitions. The count of earlier rows plus the place
+    inside the partition is the number.
+    """
+    from livearrivals.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(rows.sparkSession)
+    ordered = rows.orderBy(*[F.col(g).asc_nulls_first() for g in group], *order)
+    tagged = ordered.withColumn("_id", F.monotonically_increasing_id()).select(
+        *rows.columns,
+        F.shiftright(F.col("_id"), 33).alias("_part"),
+        F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"),
+    ).checkpoint(eager=True)
+    keys = [f"_g{i}" for i in range(len(group))]
+    spans = tagged.groupBy(F.col("_part").alias("_p"), *[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    cond = F.col("_part") == F.col("_p")
+    for g, k in zip(group, keys):
+        cond = cond & F.col(g).eqNullSafe(F.col(k))
+    joined = tagged.join(spans, cond, "inner")
+    number = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
+    return joined.select(*rows.columns, number.alias(out))
 
 
 def latest_per_stop(rows: DataFrame) -> DataFrame:
