@@ -1,6 +1,6 @@
 """The arrivals board: per line, the newest live imminent prediction per stop.
 
-Semantics kept from the original dashboard query:
+Board rules:
 
 - the line, live and imminent filters run before the ranking, so an older
   qualifying prediction stays shown when a newer one fails a filter;

@@ -1,7 +1,7 @@
-"""Row-at-a-time reference of the store, purge and board rules, for tests.
+"""Row-at-a-time model of the store, purge and board rules, for tests.
 
-Events are applied one by one in time order, the way the original consumer,
-purge job and dashboard did; the Spark jobs must reach the same state.
+Events are applied one by one in time order, as a single consumer, a purge job
+and a board refresh would apply them; the Spark jobs must reach the same state.
 Instants are microseconds since the epoch.
 """
 

@@ -1,4 +1,4 @@
-"""Store, purge and live-board jobs against the row-at-a-time reference."""
+"""Store, purge and live-board jobs against an event-by-event replay."""
 
 from collections import Counter
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same tables."""
+"""Each job equals the SQL that states its result, run by DuckDB over the same tables."""
 
 from collections import Counter
 
