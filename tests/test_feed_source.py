@@ -48,3 +48,29 @@ def test_credentials_never_reach_the_error_text(spark, tmp_path):
 def test_redact_matches_names_exactly():
     text = "GET /Line/8?app_id=abc&app_key=xyz&APP_KEY=keep 'app_key=q' done"
     assert redact(text) == "GET /Line/8?app_id=***&app_key=***&APP_KEY=keep 'app_key=***' done"
+
+
+def test_stream_polls_every_line_per_batch(spark, tmp_path):
+    # Made-up recorded responses for two lines.
+    (tmp_path / "8.json").write_text(json.dumps([{"vehicleId": "A", "lineName": "8", "timeToStation": 60}]))
+    (tmp_path / "12.json").write_text(json.dumps([{"vehicleId": "B", "lineName": "12", "timeToStation": 30}]))
+    spark.dataSource.register(ArrivalsFeed)
+    stream = (
+        spark.readStream.format("arrivals_feed")
+        .option("lines", "8,12")
+        .option("url", f"file://{tmp_path}/{{line}}.json")
+        .load()
+    )
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", str(tmp_path / "landed"))
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination(120)
+    query.stop()
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    lines = [r["line"] for r in landed.collect()]
+    assert sorted(set(lines)) == ["12", "8"]
+    assert lines.count("8") == lines.count("12")
