@@ -92,42 +92,74 @@ def boards_at_ticks(
     return board_columns(picked, tz, keep=["tick_id"])
 
 
-def ticks_at_or_before(df: DataFrame, value: str, out: str, ticks: DataFrame) -> DataFrame:
+# Most distinct purge instants indexed at once (a schedule, not data).
+MAX_TICK_INSTANTS = 2_000_000
+
+
+class TickIndex:
+    """Sorted distinct tick instants, for as-of lookups against them.
+
+    The instants of a schedule are few (one per purge), so they are counted
+    and checked against ``MAX_TICK_INSTANTS`` before they are fetched; the
+    gaps between consecutive instants become a small table that is spread
+    over time buckets once and broadcast to every lookup.
+    """
+
+    def __init__(self, ticks: DataFrame):
+        spark = ticks.sparkSession
+        us = ticks.select(F.unix_micros("as_of").alias("us")).where(F.col("us").isNotNull()).distinct()
+        rows = us.orderBy("us").limit(MAX_TICK_INSTANTS + 1).collect()
+        if len(rows) > MAX_TICK_INSTANTS:
+            raise ValueError(f"more than {MAX_TICK_INSTANTS} tick instants")
+        self.instants = [r["us"] for r in rows]
+        self.n = len(self.instants)
+        pairs = [(self.instants[i], self.instants[i + 1], i + 1) for i in range(self.n - 1)]
+        gaps = spark.createDataFrame(pairs, "lo_us bigint, hi_us bigint, i int")
+        self.gaps = gaps.select(
+            F.timestamp_micros("lo_us").alias("_gap_lo"),
+            F.timestamp_micros("hi_us").alias("_gap_hi"),
+            F.col("i").alias("_gap_i"),
+            F.explode(
+                F.sequence(
+                    _bucket(F.timestamp_micros("lo_us"), PURGE_BUCKET_SECONDS),
+                    _bucket(F.timestamp_micros("hi_us"), PURGE_BUCKET_SECONDS),
+                )
+            ).alias("_gb"),
+        )
+
+    def count_at_or_before(self, df: DataFrame, value: str, out: str) -> DataFrame:
+        """Add ``out``: how many instants are at or before ``value`` (NULL stays NULL)."""
+        v = F.col(value)
+        if self.n == 0:
+            return df.withColumn(out, F.when(v.isNotNull(), F.lit(0)).cast("int"))
+        lo = F.timestamp_micros(F.lit(self.instants[0]))
+        hi = F.timestamp_micros(F.lit(self.instants[-1]))
+        inside = v.isNotNull() & (v >= lo) & (v < hi)
+        tagged = df.withColumn("_vb", F.when(inside, _bucket(v, PURGE_BUCKET_SECONDS)))
+        joined = tagged.join(
+            _maybe_broadcast(self.gaps, self.n),
+            (F.col("_vb") == F.col("_gb")) & (v >= F.col("_gap_lo")) & (v < F.col("_gap_hi")),
+            "left",
+        )
+        result = (
+            F.when(v.isNull(), F.lit(None))
+            .when(v < lo, F.lit(0))
+            .when(v >= hi, F.lit(self.n))
+            .otherwise(F.col("_gap_i"))
+            .cast("int")
+        )
+        return joined.withColumn(out, result).drop("_vb", "_gb", "_gap_lo", "_gap_hi", "_gap_i")
+
+
+def ticks_at_or_before(df: DataFrame, value: str, out: str, ticks: DataFrame | TickIndex) -> DataFrame:
     """Add ``out``: how many distinct tick instants are at or before ``value``.
 
     NULL values give NULL. An as-of lookup written as a bucketed range join:
     each gap between consecutive ticks is spread over the buckets it covers
     and joined to the value's bucket, then matched exactly.
     """
-    instants = ticks.select(F.col("as_of").alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    ordered = instants.select(
-        "_t",
-        F.row_number().over(Window.orderBy("_t")).alias("_i"),
-        F.lead("_t").over(Window.orderBy("_t")).alias("_next"),
-    )
-    n, lo, hi = _bounds(instants.select(F.col("_t").alias("as_of")))
-    v = F.col(value)
-    if n == 0:
-        return df.withColumn(out, F.when(v.isNotNull(), F.lit(0)))
-    gaps = ordered.where(F.col("_next").isNotNull()).select(
-        F.col("_t").alias("_gap_lo"), F.col("_next").alias("_gap_hi"), F.col("_i").alias("_gap_i"),
-        F.explode(F.sequence(_bucket(F.col("_t"), PURGE_BUCKET_SECONDS), _bucket(F.col("_next"), PURGE_BUCKET_SECONDS))).alias("_gb"),
-    )
-    inside = v.isNotNull() & (v >= lo) & (v < hi)
-    tagged = df.withColumn("_gb", F.when(inside, _bucket(v, PURGE_BUCKET_SECONDS)))
-    joined = tagged.join(
-        _maybe_broadcast(gaps, n),
-        (tagged["_gb"] == gaps["_gb"]) & (v >= gaps["_gap_lo"]) & (v < gaps["_gap_hi"]),
-        "left",
-    )
-    result = (
-        F.when(v.isNull(), F.lit(None))
-        .when(v < lo, F.lit(0))
-        .when(v >= hi, F.lit(n))
-        .otherwise(F.col("_gap_i"))
-        .cast("int")
-    )
-    return joined.withColumn(out, result).drop(tagged["_gb"]).drop("_gap_lo", "_gap_hi", "_gap_i", "_gb")
+    index = ticks if isinstance(ticks, TickIndex) else TickIndex(ticks)
+    return index.count_at_or_before(df, value, out)
 
 
 def replay_inserts(
@@ -152,11 +184,12 @@ def replay_inserts(
     ``_free``, number of purge instants). A row with ``_free`` above that
     number is still in the table after the last purge.
     """
-    n = purge_ticks.select("as_of").where(F.col("as_of").isNotNull()).distinct().count()
+    index = TickIndex(purge_ticks)
+    n = index.n
     cols = [*order, *CLEAN_COLUMNS]
-    cand = ticks_at_or_before(candidates.select(*cols), "published_at", "_epoch", purge_ticks)
+    cand = ticks_at_or_before(candidates.select(*cols), "published_at", "_epoch", index)
     cand = keep_first(cand, order, key=[*KEY, "_epoch"])
-    cand = ticks_at_or_before(cand, "expires_at", "_c", purge_ticks)
+    cand = ticks_at_or_before(cand, "expires_at", "_c", index)
     cand = cand.withColumn(
         "_free",
         F.when(F.col("expires_at").isNull(), F.lit(NEVER))
@@ -168,7 +201,7 @@ def replay_inserts(
         F.array_sort(F.collect_list(F.struct("_epoch", "_free", *rest))).alias("_cands")
     )
     if initial is not None:
-        init = ticks_at_or_before(initial, "expires_at", "_c", purge_ticks).withColumn(
+        init = ticks_at_or_before(initial, "expires_at", "_c", index).withColumn(
             "_free",
             F.when(F.col("expires_at").isNull(), F.lit(NEVER)).otherwise(F.col("_c") + 1).cast("int"),
         ).drop("_c")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livearrivals import session
-from livearrivals.plans.ticks import NEVER, boards_at_ticks, ticks_at_or_before
+from livearrivals.plans.ticks import NEVER, TickIndex, boards_at_ticks, ticks_at_or_before
 from livearrivals.schema import TABLE_COLUMNS
 from livearrivals.sources.arrivals_table import ArrivalsTable
 from livearrivals.sources.folders import committed_children, write_once
@@ -64,12 +64,13 @@ def purge_together(table: ArrivalsTable, due: DataFrame, removed_path: str) -> D
     """Purge at every tick of ``due`` in one pass; returns the report rows."""
     spark = due.sparkSession
     current = table.read()
-    tagged = ticks_at_or_before(current, "expires_at", "_c", due)
+    index = TickIndex(due)
+    tagged = ticks_at_or_before(current, "expires_at", "_c", index)
     tagged = tagged.withColumn(
         "_free", F.when(F.col("expires_at").isNull(), F.lit(NEVER)).otherwise(F.col("_c") + 1).cast("int")
     ).drop("_c").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        instants = due.select("as_of").distinct().count()
+        instants = index.n
         removed = tagged.where(F.col("_free") <= F.lit(instants))
         removed.select(*TABLE_COLUMNS, F.col("_free").alias("purge_index")).sortWithinPartitions(
             "purge_index"
