@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from livearrivals.operators.store import retained_after_purge
 from livearrivals.schema import TABLE_COLUMNS, TABLE_SCHEMA
-from livearrivals.sources.folders import committed_children, read_committed, token
+from livearrivals.sources.folders import COMMIT_MARKER_OPTION, committed_children, read_committed, token
 
 _SNAP = re.compile(r"^snap-(\d{6})-")
 
@@ -76,7 +76,7 @@ class ArrivalsTable:
             return False
         n, _ = self._current()
         path = f"{self.root}/{self._adds_prefix(n)}{batch_id:012d}-{token()}"
-        rows.select(*TABLE_COLUMNS).write.mode("errorifexists").parquet(path)
+        rows.select(*TABLE_COLUMNS).write.mode("errorifexists").options(**COMMIT_MARKER_OPTION).parquet(path)
         return True
 
     def replace(self, rows: DataFrame) -> str:
@@ -85,7 +85,9 @@ class ArrivalsTable:
         path = f"{self.root}/snap-{n + 1:06d}-{token()}"
         # Sorting by expiry keeps Parquet min/max statistics tight, so the
         # next purge and the live filter skip whole row groups.
-        rows.select(*TABLE_COLUMNS).sortWithinPartitions("expires_at").write.mode("errorifexists").parquet(path)
+        rows.select(*TABLE_COLUMNS).sortWithinPartitions("expires_at").write.mode("errorifexists").options(
+            **COMMIT_MARKER_OPTION
+        ).parquet(path)
         return path
 
     def purge(self, as_of) -> None:

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Readers rely on the commit marker, so every write asks for it explicitly
+# even where a cluster default turns it off.
+COMMIT_MARKER_OPTION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,7 +56,7 @@ def write_once(
     if committed_children(spark, root, prefix + "-"):
         return None
     path = f"{root.rstrip('/')}/{prefix}-{token()}"
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt).mode("errorifexists").options(**COMMIT_MARKER_OPTION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
