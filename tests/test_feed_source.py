@@ -74,3 +74,29 @@ def test_stream_polls_every_line_per_batch(spark, tmp_path):
     lines = [r["line"] for r in landed.collect()]
     assert sorted(set(lines)) == ["12", "8"]
     assert lines.count("8") == lines.count("12")
+
+
+def test_polls_land_on_the_raw_topic_and_clean(spark, tmp_path):
+    from livearrivals.sources.folders import read_committed
+    from livearrivals.sources.topics import raw_folder_stream
+    from livearrivals.streaming.clean import start_cleaning
+    from livearrivals.streaming.raw import start_raw_landing
+
+    # Made-up recorded responses; line 3 fails and is landed as a null payload.
+    (tmp_path / "8.json").write_text(json.dumps([{"vehicleId": "A", "lineName": "8", "timeToStation": 60}] * 2))
+    spark.dataSource.register(ArrivalsFeed)
+    polls = (
+        spark.readStream.format("arrivals_feed")
+        .option("lines", "8,3")
+        .option("url", f"file://{tmp_path}/{{line}}.json")
+        .load()
+    )
+    start_raw_landing(polls, str(tmp_path / "ck-land"), folder=str(tmp_path / "raw"),
+                      trigger={"availableNow": True}).awaitTermination(120)
+    landed = read_committed(spark, str(tmp_path / "raw"), "batch-")
+    rows = {r["line_requested"]: r for r in landed.collect()}
+    assert rows["3"]["value"] == b"null" and rows["3"]["fetch_error"]
+    assert rows["8"]["fetch_error"] is None
+    stream = raw_folder_stream(spark, str(tmp_path / "raw" / "*"))
+    start_cleaning(stream, str(tmp_path / "clean"), str(tmp_path / "ck-clean"), {"availableNow": True}).awaitTermination()
+    assert read_committed(spark, str(tmp_path / "clean" / "rows"), "batch-").count() == 2
