@@ -16,13 +16,12 @@ All lines are served by one scan, one filter and one shuffle on
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from livearrivals.functions.text import normalize_towards
-from livearrivals.functions.times import local_time
+from livearrivals.functions.times import as_of_literal, local_time
 from livearrivals.schema import BOARD_COLUMNS, BOARD_LABELS, DEFAULT_HORIZON_MINUTES, DISPLAY_TZ
 
 BOARD_GROUP = ["line_name", "vehicle_id", "station_name"]
@@ -32,17 +31,6 @@ BOARD_GROUP = ["line_name", "vehicle_id", "station_name"]
 MAX_LITERAL_LINES = 5000
 
 
-def as_of_literal(as_of) -> Column:
-    """An instant as a Column: a Column, an ISO text or an aware datetime."""
-    if isinstance(as_of, Column):
-        return as_of
-    if isinstance(as_of, dt.datetime):
-        if as_of.tzinfo is None:
-            raise ValueError("as_of must carry a time zone")
-        as_of = as_of.astimezone(dt.timezone.utc).isoformat()
-    return F.lit(str(as_of)).cast("timestamp")
-
-
 def board_lines(roster: DataFrame, limit: int = MAX_LITERAL_LINES) -> list[str] | None:
     """Lines with a board position, or None when there are more than ``limit``.
 

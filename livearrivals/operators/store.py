@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from livearrivals.functions.times import as_of_literal
 from livearrivals.schema import ARRIVAL_ORDER, KEY, TABLE_COLUMNS
 
 
@@ -71,15 +72,9 @@ def key_conflicts(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = K
     )
 
 
-def _instant(as_of) -> Column:
-    from livearrivals.operators.board import as_of_literal
-
-    return as_of_literal(as_of)
-
-
 def filter_expired(table: DataFrame, as_of) -> DataFrame:
     """Rows that expired strictly before ``as_of``; NULL expiry never expires."""
-    return table.where(F.col("expires_at") < _instant(as_of))
+    return table.where(F.col("expires_at") < as_of_literal(as_of))
 
 
 def retained_after_purge(table: DataFrame, as_of) -> DataFrame:
@@ -87,7 +82,7 @@ def retained_after_purge(table: DataFrame, as_of) -> DataFrame:
 
     Purging twice at one instant equals purging once.
     """
-    return table.where(~F.coalesce(F.col("expires_at") < _instant(as_of), F.lit(False)))
+    return table.where(~F.coalesce(F.col("expires_at") < as_of_literal(as_of), F.lit(False)))
 
 
 def assign_seq(new_rows: DataFrame, start_after: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

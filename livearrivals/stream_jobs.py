@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from livearrivals import session
-from livearrivals.functions.wire import to_wire_json
-from livearrivals.operators.clean import clean_arrivals
 from livearrivals.operators.validate import validate_rows
 from livearrivals.plans.flows import CLEAN_TOPIC_ORDER, decode_clean_messages
 from livearrivals.schema import CLEAN_COLUMNS, KEY, TICK_SCHEMA

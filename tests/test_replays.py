@@ -10,7 +10,7 @@ from livearrivals.operators.validate import validate_rows
 from livearrivals.plans.flows import decode_clean_messages
 from livearrivals.schema import CLEAN_COLUMNS, TABLE_COLUMNS
 from livearrivals.sources import tables as T
-from tests.brute_force import london, replay
+from tests.brute_force import replay
 from tests.conftest import data_root
 
 TIMES = ("expected_arrival", "observed_at", "expires_at")
