@@ -123,3 +123,47 @@ def test_feed_to_board_matches_replay_then_board(spark, data):
         for r in jobs.feed_to_board(spark, tables).collect()
     )
     assert got == expected
+
+
+def land_in_order(messages, folder, parts):
+    """Write messages as ``parts`` files one after another in publish order."""
+    us = F.unix_micros("published_at")
+    cuts = messages.agg(F.percentile_approx(us, [i / parts for i in range(1, parts)]).alias("c")).first()["c"]
+    bounds = [None, *cuts, None]
+    for i in range(parts):
+        part = messages
+        if bounds[i] is not None:
+            part = part.where(us > F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(us <= F.lit(bounds[i + 1]))
+        part.coalesce(1).write.parquet(f"{folder}/{i:03d}")
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_live_flow_over_many_batches_matches_replay(spark, tmp_path, data):
+    from livearrivals.sources.topics import raw_folder_stream
+    from livearrivals.streaming.ticked import TickedStore
+
+    tables = str(data_root() / data)
+    roster = T.line_roster(spark, tables)
+    lines = {r["line_name"] for r in roster.where("board_order IS NOT NULL").collect()}
+    _, boards = replay(valid_messages(spark, tables, raw=True), ticks(spark, tables), [], lines)
+    expected = Counter((tick,) + row for tick, rows in boards.items() for row in rows)
+
+    land_in_order(T.feed_messages(spark, tables), str(tmp_path / "topic"), 5)
+    store = TickedStore(spark, str(tmp_path / "work"), T.clock_ticks(spark, tables), roster=roster)
+    stream = raw_folder_stream(spark, str(tmp_path / "topic" / "*"), files_per_batch=1)
+    query = stream.writeStream.foreachBatch(store.handle).option(
+        "checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    store.flush()
+    got = Counter(
+        (r["tick_id"], r["line_name"], r["vehicle_id"], r["station_name"], r["minutes_to_station"],
+         r["expected_arrival_local"].isoformat(), r["towards"], r["destination_name"])
+        for r in store.boards().collect()
+    )
+    assert expected
+    assert got == expected
+    # The table after the last batch holds one row per key.
+    table = store.table.read()
+    assert table.groupBy("vehicle_id", "station_name", "expected_arrival").count().where("count > 1").count() == 0

@@ -58,3 +58,27 @@ def test_stream_clean_is_independent_of_batch_boundaries(spark, tmp_path):
     start_cleaning(stream, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
     rows = read_committed(spark, str(tmp_path / "out" / "rows"), "batch-")
     assert Counter(rows.collect()) == Counter(jobs.clean_arrivals(spark, tables).collect())
+
+
+def test_purges_over_many_tick_batches_match_one_batch(spark, tmp_path):
+    from livearrivals.schema import TICK_SCHEMA
+    from livearrivals.sources.folders import read_committed
+    from livearrivals.sources.topics import folder_stream
+    from livearrivals.streaming.ticks import purge_batch, start_tick_stream
+
+    tables = str(data_root() / "sf0.001")
+    purge_ticks = T.clock_ticks(spark, tables, "purge")
+    us = F.unix_micros("as_of")
+    cuts = purge_ticks.agg(F.percentile_approx(us, [0.3, 0.7]).alias("c")).first()["c"]
+    for i, (lo, hi) in enumerate([(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]):
+        part = purge_ticks
+        if lo is not None:
+            part = part.where(us > F.lit(lo))
+        if hi is not None:
+            part = part.where(us <= F.lit(hi))
+        part.coalesce(1).write.parquet(str(tmp_path / "ticks" / f"{i}"))
+    handler = purge_batch(str(tmp_path / "table"), str(tmp_path / "report"), T.table_path(tables, "arrivals_track"))
+    stream = folder_stream(spark, str(tmp_path / "ticks" / "*"), TICK_SCHEMA, files_per_batch=1)
+    start_tick_stream(stream, handler, str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+    report = read_committed(spark, str(tmp_path / "report"), "batch-").select("tick_id", "as_of", "deleted", "remaining")
+    assert Counter(report.collect()) == Counter(stream_jobs.stream_expiry(spark, tables).collect())
