@@ -54,8 +54,14 @@ def clock_text(local: Column) -> Column:
     return F.date_format(local, "HH:mm:ss")
 
 
-def as_of_literal(as_of) -> Column:
-    """An instant as a Column: a Column, an ISO text or an aware datetime."""
+def as_of_literal(as_of=None) -> Column:
+    """An instant as a Column: a Column, an ISO text, an aware datetime, or now.
+
+    ``None`` means the query's current time, fixed once per query, so a purge
+    and a board built in one plan agree on "now".
+    """
+    if as_of is None:
+        return F.current_timestamp()
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, dt.datetime):

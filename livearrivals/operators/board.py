@@ -69,7 +69,7 @@ def roster_filter(table: DataFrame, roster: DataFrame, lines: Sequence[str] | No
     return filter_line(table, names)
 
 
-def filter_live(table: DataFrame, as_of) -> DataFrame:
+def filter_live(table: DataFrame, as_of=None) -> DataFrame:
     """Rows expiring strictly after ``as_of``; NULL expiry is left out."""
     return table.where(F.col("expires_at") > as_of_literal(as_of))
 
@@ -79,12 +79,12 @@ def filter_imminent(table: DataFrame, horizon: int = DEFAULT_HORIZON_MINUTES) ->
     return table.where(F.col("minutes_to_station") < F.lit(horizon))
 
 
-def filter_observed(table: DataFrame, as_of) -> DataFrame:
+def filter_observed(table: DataFrame, as_of=None) -> DataFrame:
     """Rows already observed at ``as_of``; a NULL observation time passes."""
     return table.where(F.col("observed_at").isNull() | (F.col("observed_at") <= as_of_literal(as_of)))
 
 
-def qualifying(table: DataFrame, roster: DataFrame, as_of, lines=None, horizon: int = DEFAULT_HORIZON_MINUTES) -> DataFrame:
+def qualifying(table: DataFrame, roster: DataFrame, as_of=None, lines=None, horizon: int = DEFAULT_HORIZON_MINUTES) -> DataFrame:
     """Rows passing the line, live and imminent filters."""
     return filter_imminent(filter_live(roster_filter(table, roster, lines), as_of), horizon)
 
@@ -182,12 +182,12 @@ def with_display_labels(board: DataFrame) -> DataFrame:
 def arrivals_board(
     table: DataFrame,
     roster: DataFrame,
-    as_of,
+    as_of=None,
     lines: Sequence[str] | None = None,
     horizon: int = DEFAULT_HORIZON_MINUTES,
     tz: str = DISPLAY_TZ,
 ) -> DataFrame:
-    """The board at ``as_of``: one row per (line, vehicle, stop).
+    """The board at ``as_of`` (default: now): one row per (line, vehicle, stop).
 
     Rows not yet observed at ``as_of`` are ignored, so a board can be
     recomputed for any past instant from the same table.
