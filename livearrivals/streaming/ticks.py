@@ -154,6 +154,30 @@ def board_batch(
     return handle
 
 
+def clock_schedule(spark, start, end, board_every: int = 15, purge_every: int = 300) -> DataFrame:
+    """Board and purge ticks from ``start`` to ``end`` (instants, inclusive).
+
+    A board tick every ``board_every`` seconds and a purge tick every
+    ``purge_every`` seconds, purges first (purge ticks are aligned on the
+    same instants as board ticks when the periods divide). Generated by
+    ``spark.range``, so a long schedule is built in parallel. ``tick_id``
+    is the tick's second since the epoch times 2, plus 1 for purges.
+    """
+    from livearrivals.functions.times import as_of_literal
+
+    lo = spark.range(1).select(F.unix_seconds(as_of_literal(start)).alias("s")).first()["s"]
+    hi = spark.range(1).select(F.unix_seconds(as_of_literal(end)).alias("s")).first()["s"]
+
+    def ticks(every: int, kind: str, offset: int) -> DataFrame:
+        first = -(-lo // every) * every
+        seconds = spark.range(first, hi + 1, every).select(F.col("id").alias("s"))
+        return seconds.select(
+            (F.col("s") * 2 + offset).alias("tick_id"), F.timestamp_seconds("s").alias("as_of"), F.lit(kind).alias("kind")
+        )
+
+    return ticks(purge_every, "purge", 1).unionByName(ticks(board_every, "board", 0))
+
+
 def start_tick_stream(ticks: DataFrame, handler, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     writer = ticks.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger:

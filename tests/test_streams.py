@@ -1,5 +1,6 @@
 """Streaming jobs whose result has no SQL statement: checked against batch jobs."""
 
+import shutil
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -82,3 +83,40 @@ def test_purges_over_many_tick_batches_match_one_batch(spark, tmp_path):
     start_tick_stream(stream, handler, str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
     report = read_committed(spark, str(tmp_path / "report"), "batch-").select("tick_id", "as_of", "deleted", "remaining")
     assert Counter(report.collect()) == Counter(stream_jobs.stream_expiry(spark, tables).collect())
+
+
+def test_clock_schedule_ticks(spark):
+    from livearrivals.streaming.ticks import clock_schedule
+
+    ticks = clock_schedule(spark, "2026-10-25T00:00:00Z", "2026-10-25T00:10:00Z")
+    kinds = Counter(r["kind"] for r in ticks.collect())
+    assert kinds == {"board": 41, "purge": 3}
+    assert ticks.select("tick_id").distinct().count() == 44
+
+
+def test_watermark_on_observation_keeps_imminent_rows_after_a_distant_prediction(spark, tmp_path):
+    import json
+
+    from livearrivals.schema import CLEAN_MESSAGE_SCHEMA
+
+    # Made-up clean messages: vehicle A predicted far ahead (11:30) twice,
+    # then vehicle B arriving soon (11:04).
+    def obj(vehicle, expected, observed):
+        return json.dumps({"vehicleId": vehicle, "lineName": "8", "stationName": "S1", "destinationName": "T1",
+                           "timeToStation": 3, "expectedArrival": f"2024-07-01T{expected}.000Z",
+                           "timestamp": f"2024-07-01T{observed}.000Z", "towards": "North",
+                           "timeToLive": f"2024-07-01T{expected}.000Z"}).encode()
+
+    rows = [(1, 0, 1, "2024-07-01T11:00:05Z", obj("A", "11:30:00", "11:00:00")),
+            (2, 0, 2, "2024-07-01T11:01:05Z", obj("A", "11:30:00", "11:01:00")),
+            (3, 0, 3, "2024-07-01T11:02:05Z", obj("B", "11:04:00", "11:02:00"))]
+    df = spark.createDataFrame([(a, b, c, d, e) for a, b, c, d, e in rows],
+                               "msg_id bigint, topic_partition int, topic_offset bigint, published_at string, value binary")
+    df = df.withColumn("published_at", F.col("published_at").cast("timestamp")).select(*CLEAN_MESSAGE_SCHEMA.names)
+    df.coalesce(1).write.parquet(str(tmp_path / "staging"))
+    part = next((tmp_path / "staging").glob("part-*.parquet"))
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    shutil.copy(part, tables / "clean_messages.parquet")
+    kept = stream_jobs.stream_dedup_watermark(spark, str(tables))
+    assert sorted(r["vehicle_id"] for r in kept.collect()) == ["A", "B"]
