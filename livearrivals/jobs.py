@@ -33,12 +33,13 @@ def _utc(spark: SparkSession) -> SparkSession:
     return session.use_utc(spark)
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_with_topic_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows with their message's topic position, publish time and polled line."""
     return C.clean_arrivals(T.feed_messages(_utc(spark), tables_dir))
 
 
 def _clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir).select("msg_id", "pos", *CLEAN_COLUMNS)
+    return clean_with_topic_position(spark, tables_dir).select("msg_id", "pos", *CLEAN_COLUMNS)
 
 
 # -- cleaning the raw feed ------------------------------------------------------
@@ -160,7 +161,7 @@ def clean_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Among valid clean rows sharing a key, the first to arrive."""
-    clean = _clean(spark, tables_dir)
+    clean = clean_with_topic_position(spark, tables_dir)
     valid = validate_rows(clean).where(F.col("valid"))
     first = S.keep_first(valid.select("published_at", "topic_partition", "topic_offset", "pos", "msg_id", *CLEAN_COLUMNS))
     return first.select("msg_id", "pos", *CLEAN_COLUMNS)

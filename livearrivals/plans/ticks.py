@@ -233,32 +233,43 @@ def board_changes(boards: DataFrame, ticks: DataFrame) -> DataFrame:
     but was not at the previous tick, ``updated`` where it stays but its
     countdown, expected time, direction or destination changed, and ``left``
     at the first tick it is no longer shown. Each group's run of ticks is
-    ordered in its own window partition, so the work is spread by group.
+    ordered in its own window partition (at most one row per tick), and all
+    three kinds of change come out of one pass over it.
     """
-    order = Window.orderBy("as_of", "tick_id")
-    indexed = ticks.select("tick_id", "as_of", F.row_number().over(order).alias("_i"))
-    n = ticks.count()
-    last_index = n
-    on_board = boards.join(_maybe_broadcast(indexed, n), "tick_id")
+    spark = ticks.sparkSession
+    rows = ticks.select("tick_id", F.unix_micros("as_of").alias("us")).orderBy("us", "tick_id")
+    listed = rows.limit(MAX_TICK_INSTANTS + 1).collect()
+    if len(listed) > MAX_TICK_INSTANTS:
+        raise ValueError(f"more than {MAX_TICK_INSTANTS} refresh ticks")
+    n = len(listed)
+    indexed = spark.createDataFrame(
+        [(r["tick_id"], r["us"], i + 1) for i, r in enumerate(listed)], "tick_id bigint, us bigint, _i int"
+    ).select("tick_id", F.timestamp_micros("us").alias("as_of"), "_i")
+    on_board = boards.join(_maybe_broadcast(indexed.select("tick_id", "_i"), n), "tick_id")
     w = Window.partitionBy(*BOARD_GROUP).orderBy("_i")
     shown = ["minutes_to_station", "expected_arrival_local", "towards", "destination_name"]
-    prev = {c: F.lag(c).over(w) for c in shown}
     marked = on_board.select(
-        "*",
+        *BOARD_GROUP,
+        *shown,
+        "_i",
         F.lag("_i").over(w).alias("_prev_i"),
         F.lead("_i").over(w).alias("_next_i"),
-        F.greatest(*[~F.col(c).eqNullSafe(prev[c]) for c in shown]).alias("_differs"),
+        F.greatest(*[~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in shown]).alias("_differs"),
     )
-    appeared = marked.where(F.col("_prev_i").isNull() | (F.col("_prev_i") < F.col("_i") - 1)).select(
-        "_i", *BOARD_GROUP, *shown, F.lit("appeared").alias("change")
-    )
-    updated = marked.where((F.col("_prev_i") == F.col("_i") - 1) & F.col("_differs")).select(
-        "_i", *BOARD_GROUP, *shown, F.lit("updated").alias("change")
+    prev_i, next_i, i = F.col("_prev_i"), F.col("_next_i"), F.col("_i")
+    differs = F.col("_differs")
+
+    def event(cond, at, kind):
+        return F.when(cond, F.struct(at.alias("_at"), F.lit(kind).alias("change")))
+
+    events = F.array(
+        event(prev_i.isNull() | (prev_i < i - 1), i, "appeared"),
+        event((prev_i == i - 1) & differs, i, "updated"),
+        event((next_i.isNull() | (next_i > i + 1)) & (i < F.lit(n)), i + 1, "left"),
     )
-    left = marked.where(
-        (F.col("_next_i").isNull() | (F.col("_next_i") > F.col("_i") + 1)) & (F.col("_i") < F.lit(last_index))
-    ).select((F.col("_i") + 1).alias("_i"), *BOARD_GROUP, *shown, F.lit("left").alias("change"))
-    events = appeared.unionByName(updated).unionByName(left)
-    return events.join(_maybe_broadcast(indexed, n), "_i").select(
+    changed = marked.select(
+        *BOARD_GROUP, *shown, F.explode(F.filter(events, lambda e: e.isNotNull())).alias("_e")
+    ).select(*BOARD_GROUP, *shown, F.col("_e._at").alias("_i"), F.col("_e.change").alias("change"))
+    return changed.join(_maybe_broadcast(indexed, n), "_i").select(
         "tick_id", "as_of", *BOARD_GROUP, "change", *shown
     )

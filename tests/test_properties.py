@@ -20,7 +20,7 @@ INSTANTS = ["2026-10-24T23:45:00Z", "2026-10-25T00:58:00Z", "2026-10-25T01:30:00
 def test_storing_a_batch_twice_equals_storing_it_once(spark, tmp_path, data):
     tables = str(data_root() / data)
     table = ArrivalsTable(spark, str(tmp_path / "table"), T.table_path(tables, "arrivals_track"))
-    clean = jobs._clean(spark, tables)
+    clean = jobs.clean_with_topic_position(spark, tables)
     store_rows(table, clean, 1, str(tmp_path / "rejects"))
     once = Counter(table.read().collect())
     store_rows(table, clean, 2, str(tmp_path / "rejects"))
@@ -50,8 +50,8 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     )
     ranked = B.rank_predictions(B.qualifying(reshuffled, roster, INSTANTS[1])).select("seq", "row_num")
     assert Counter(ranked.collect()) == Counter(jobs.rank_predictions(spark, tables).collect())
-    clean = jobs._clean(spark, tables).repartition(parts, F.rand(seed=parts))
-    assert Counter(S.keep_first(clean).collect()) == Counter(S.keep_first(jobs._clean(spark, tables)).collect())
+    clean = jobs.clean_with_topic_position(spark, tables).repartition(parts, F.rand(seed=parts))
+    assert Counter(S.keep_first(clean).collect()) == Counter(S.keep_first(jobs.clean_with_topic_position(spark, tables)).collect())
 
 
 def test_board_without_an_instant_uses_the_query_time(spark):

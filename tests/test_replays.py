@@ -30,7 +30,7 @@ def without_seq(rows):
 
 def valid_messages(spark, tables, raw: bool):
     if raw:
-        rows = jobs._clean(spark, tables)
+        rows = jobs.clean_with_topic_position(spark, tables)
         order = ["published_at", "topic_partition", "topic_offset", "pos"]
     else:
         rows = decode_clean_messages(T.clean_messages(spark, tables))
