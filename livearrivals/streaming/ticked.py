@@ -131,12 +131,14 @@ class TickedStore:
         board_ticks = due.where(F.col("kind") == "board")
         current = self.table.read()
         candidates = valid.select(*self.order, *CLEAN_COLUMNS)
+        first = None
         if purge_ticks.limit(1).count():
             inserted, present, n_purges = replay_inserts(candidates, purge_ticks, current, self.order)
         else:
-            # No purge in this batch: plain keep-first and insert-if-absent.
-            first = first_rows(candidates, self.order)
-            inserted = insert_if_absent(first, current, incoming_keys=None)
+            # No purge in this batch: plain keep-first and insert-if-absent,
+            # with the batch's keys broadcast against the stored table.
+            first = first_rows(candidates, self.order).persist(StorageLevel.MEMORY_AND_DISK)
+            inserted = insert_if_absent(first, current, incoming_keys=first.count())
             present, n_purges = None, 0
         inserted = assign_seq(inserted, max_seq(current), self.order).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -163,6 +165,8 @@ class TickedStore:
                 rows.unpersist()
         finally:
             inserted.unpersist()
+            if first is not None:
+                first.unpersist()
 
     def boards(self) -> DataFrame | None:
         return read_committed(self.spark, self.boards_root, "")
