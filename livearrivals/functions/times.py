@@ -46,7 +46,10 @@ def local_time(instant: Column, tz: str = DISPLAY_TZ) -> Column:
     Returns TIMESTAMP_NTZ. In the repeated autumn hour two instants map to one
     local value, so compare instants and convert only for display.
     """
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), instant.cast("timestamp_ntz"))
+    # With the source zone left to the session, the instant is read as the
+    # session's wall clock and converted from that zone, so the result does
+    # not depend on which zone the session uses.
+    return F.convert_timezone(None, F.lit(tz), instant)
 
 
 def clock_text(local: Column) -> Column:

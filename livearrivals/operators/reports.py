@@ -63,8 +63,7 @@ def line_activity(table: DataFrame, tz: str = "Europe/London") -> DataFrame:
     """
     from livearrivals.functions.times import local_time
 
-    # London offsets are whole hours, so truncating the wall-clock value in the
-    # (UTC) session zone gives the local hour; it stays a wall-clock value.
+    # The wall-clock value is truncated to its hour and kept as a wall-clock value.
     hour = F.date_trunc("hour", local_time(F.col("observed_at"), tz)).cast("timestamp_ntz").alias("local_hour")
     return table.groupBy("line_name", hour).agg(
         F.count(F.lit(1)).alias("predictions"),

@@ -246,3 +246,20 @@ def test_decode_replaces_invalid_utf8(spark):
     # Made-up corrupted bytes: a lone continuation byte inside otherwise valid text.
     raw = spark.createDataFrame([(1, b"[\"caf\xc3\xa9\x80\"]")], "msg_id bigint, value binary")
     assert decode_messages(raw).first()["json_str"] == "[\"café�\"]"
+
+
+@pytest.mark.parametrize("session_tz", ["America/New_York", "Europe/London", "Asia/Kolkata"])
+def test_london_time_does_not_depend_on_the_session_zone(spark, session_tz):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_tz)
+    try:
+        instants = spark.sql(
+            "SELECT timestamp_micros(1792889999000000) AS a, timestamp_micros(1792890000000000) AS b, "
+            "timestamp_micros(1711846800000000) AS c"
+        )
+        got = instants.select(*[local_time(F.col(c)).alias(c) for c in "abc"]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 2026-10-25 00:59:59 and 01:00:00 UTC, and 2024-03-31 01:00:00 UTC.
+    assert tuple(got) == (dt.datetime(2026, 10, 25, 1, 59, 59), dt.datetime(2026, 10, 25, 1, 0, 0),
+                          dt.datetime(2024, 3, 31, 2, 0, 0))
