@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from livearrivals.functions.payload import decode_payload, parse_payload
 from livearrivals.functions.times import feed_time, seconds_to_minutes, strip_zulu
 from livearrivals.schema import WIRE_FIELDS, WIRE_TO_CLEAN
+from livearrivals.session import use_utc
 
 TIME_FIELDS = {"expectedArrival": "expected_text", "timestamp": "observed_text", "timeToLive": "expires_text"}
 
@@ -79,7 +80,12 @@ def strip_time_zulu(wire_rows: DataFrame) -> DataFrame:
 
 
 def to_clean_columns(wire_rows: DataFrame) -> DataFrame:
-    """Wire fields to clean columns: minutes from seconds and UTC instants."""
+    """Wire fields to clean columns: minutes from seconds and UTC instants.
+
+    Feed times without an offset are UTC, and zone-less text is read in the
+    session zone, so this pins the session time zone to UTC.
+    """
+    use_utc(wire_rows.sparkSession)
     converted = []
     for wire, clean in WIRE_TO_CLEAN.items():
         c = F.col(wire)
@@ -95,7 +101,7 @@ def clean_arrivals(raw: DataFrame) -> DataFrame:
     """Raw messages (a binary ``value`` column) to one clean row per element.
 
     Output: the message's other columns, ``pos`` and the nine clean columns.
-    Times are UTC instants truncated to milliseconds; the session must be UTC
-    (see ``livearrivals.session.use_utc``).
+    Times are UTC instants truncated to milliseconds (the session time zone
+    is pinned to UTC, see ``livearrivals.session.use_utc``).
     """
     return to_clean_columns(project_fields(raw))

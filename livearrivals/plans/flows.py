@@ -25,7 +25,11 @@ MAX_FEEDS = 10_000
 
 
 def decode_clean_messages(messages: DataFrame) -> DataFrame:
-    """Clean-topic messages to the nine clean columns, other columns kept."""
+    """Clean-topic messages to the nine clean columns, other columns kept.
+
+    Pins the session time zone to UTC, in which zone-less wire times are read.
+    """
+    session.use_utc(messages.sparkSession)
     messages = spread_messages(messages)
     others = [c for c in messages.columns if c != "value"]
     return messages.select(*others, *from_wire_json(decode_payload(F.col("value"))))
