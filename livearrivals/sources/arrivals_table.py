@@ -94,6 +94,26 @@ class ArrivalsTable:
         """Delete rows that expired strictly before ``as_of``."""
         self.replace(retained_after_purge(self.read(), as_of))
 
+    def superseded(self) -> list[str]:
+        """Folders no reader of the current table needs: older snapshots, their
+        appends, and uncommitted leftovers. The table never deletes them
+        itself; an operator may remove them once no reader uses them."""
+        n, _ = self._current()
+        keep = {name for _, name in self._snapshots() if _SNAP.match(name) and int(_SNAP.match(name).group(1)) == n}
+        keep |= set(committed_children(self.spark, self.root, self._adds_prefix(n)))
+        fs_names = committed_children(self.spark, self.root, "") + self._uncommitted()
+        return sorted(f"{self.root}/{name}" for name in set(fs_names) if name not in keep)
+
+    def _uncommitted(self) -> list[str]:
+        from livearrivals.sources.folders import _fs
+
+        fs, jroot = _fs(self.spark, self.root)
+        if not fs.exists(jroot):
+            return []
+        committed = set(committed_children(self.spark, self.root, ""))
+        return [st.getPath().getName() for st in fs.listStatus(jroot)
+                if st.isDirectory() and st.getPath().getName() not in committed]
+
     def max_seq(self) -> int:
         row = self.read().agg(F.max("seq").alias("m")).first()
         return int(row["m"]) if row and row["m"] is not None else 0

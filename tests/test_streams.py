@@ -120,3 +120,50 @@ def test_watermark_on_observation_keeps_imminent_rows_after_a_distant_prediction
     shutil.copy(part, tables / "clean_messages.parquet")
     kept = stream_jobs.stream_dedup_watermark(spark, str(tables))
     assert sorted(r["vehicle_id"] for r in kept.collect()) == ["A", "B"]
+
+
+def test_a_failing_purge_does_not_stop_later_ones(spark, tmp_path, monkeypatch):
+    import livearrivals.streaming.ticks as clock
+    from livearrivals.sources.arrivals_table import ArrivalsTable
+    from livearrivals.sources.folders import read_committed
+
+    tables = str(data_root() / "sf0.001")
+    purge_ticks = T.clock_ticks(spark, tables, "purge").select(
+        "tick_id", F.unix_micros("as_of").alias("us")).orderBy("us").collect()
+    failing = purge_ticks[1]["us"]
+
+    def fail_together(*args, **kwargs):
+        raise OSError("made-up storage failure for the test")
+
+    real_purge = ArrivalsTable.purge
+
+    def purge(self, as_of):
+        if spark.range(1).select(F.unix_micros(as_of).alias("u")).first()["u"] == failing:
+            raise OSError("made-up failure of one purge")
+        return real_purge(self, as_of)
+
+    monkeypatch.setattr(clock, "purge_together", fail_together)
+    monkeypatch.setattr(ArrivalsTable, "purge", purge)
+    handler = clock.purge_batch(str(tmp_path / "table"), str(tmp_path / "report"), T.table_path(tables, "arrivals_track"))
+    handler(T.clock_ticks(spark, tables), 0)
+    report = {r["tick_id"]: r for r in read_committed(spark, str(tmp_path / "report"), "batch-").collect()}
+    assert len(report) == len(purge_ticks)
+    assert report[purge_ticks[1]["tick_id"]]["deleted"] is None
+    later = [report[t["tick_id"]] for t in purge_ticks[2:]]
+    assert all(r["deleted"] is not None for r in later)
+    # Later purges still delete what the failed one left behind.
+    assert later[-1]["remaining"] == stream_jobs.stream_expiry(spark, tables).orderBy("as_of").collect()[-1]["remaining"]
+
+
+def test_superseded_folders_are_listed_not_deleted(spark, tmp_path):
+    from livearrivals.sources.arrivals_table import ArrivalsTable
+
+    tables = str(data_root() / "sf0.001")
+    table = ArrivalsTable(spark, str(tmp_path / "table"), T.table_path(tables, "arrivals_track"))
+    table.purge("2026-10-25T00:00:00Z")
+    first = table.read().count()
+    table.purge("2026-10-25T01:00:00Z")
+    old = table.superseded()
+    assert len(old) == 1 and "snap-000001" in old[0]
+    assert (tmp_path / "table" / old[0].rsplit("/", 1)[1]).exists()
+    assert table.read().count() <= first
