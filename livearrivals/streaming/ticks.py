@@ -178,6 +178,20 @@ def clock_schedule(spark, start, end, board_every: int = 15, purge_every: int =
     return ticks(purge_every, "purge", 1).unionByName(ticks(board_every, "board", 0))
 
 
+def board_snapshot(spark, out_root: str, tick_id: int) -> DataFrame:
+    """The board written for one refresh tick, read with a pushed-down tick filter.
+
+    Snapshots are sorted by ``tick_id`` inside each batch output, so the
+    Parquet statistics let the scan skip the row groups of other ticks.
+    """
+    from livearrivals.sources.folders import read_committed
+
+    boards = read_committed(spark, out_root, "batch-")
+    if boards is None:
+        raise ValueError(f"no board snapshots under {out_root}")
+    return boards.where(F.col("tick_id") == F.lit(tick_id)).drop("tick_id")
+
+
 def start_tick_stream(ticks: DataFrame, handler, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     writer = ticks.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger:

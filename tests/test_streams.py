@@ -167,3 +167,24 @@ def test_superseded_folders_are_listed_not_deleted(spark, tmp_path):
     assert len(old) == 1 and "snap-000001" in old[0]
     assert (tmp_path / "table" / old[0].rsplit("/", 1)[1]).exists()
     assert table.read().count() <= first
+
+
+def test_one_ticks_board_is_read_with_a_pushed_filter(spark, tmp_path):
+    from livearrivals.streaming.ticks import board_batch, board_snapshot, start_tick_stream
+    from livearrivals.schema import TICK_SCHEMA
+    from livearrivals.sources.topics import folder_stream
+
+    tables = str(data_root() / "sf0.01")
+    roster = T.line_roster(spark, tables)
+    handler = board_batch(lambda: T.arrivals_track(spark, tables), roster, str(tmp_path / "boards"))
+    ticks = folder_stream(spark, tables, TICK_SCHEMA, file_glob="clock_ticks.parquet")
+    start_tick_stream(ticks, handler, str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+    tick = T.clock_ticks(spark, tables, "board").select("tick_id", F.unix_micros("as_of").alias("us")).orderBy(
+        "us").collect()[100]
+    snapshot = board_snapshot(spark, str(tmp_path / "boards"), tick["tick_id"])
+    plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(tick_id" in plan
+    from livearrivals.operators.board import arrivals_board
+
+    at_tick = arrivals_board(T.arrivals_track(spark, tables), roster, F.timestamp_micros(F.lit(tick["us"])))
+    assert Counter(snapshot.collect()) == Counter(at_tick.collect())
