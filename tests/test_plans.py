@@ -58,3 +58,21 @@ def test_table_scan_filter_reaches_parquet(spark):
     tables = str(data_root() / "sf0.01")
     text = formatted(jobs.table_scan(spark, tables))
     assert "PushedFilters: [IsNotNull(line_name), EqualTo(line_name" in text or "In(line_name" in text
+
+
+BATCH_JOBS = [
+    "arrivals_board", "filter_line", "filter_live", "filter_imminent", "filter_expired", "rank_predictions",
+    "latest_per_stop", "board_columns", "to_local_time", "as_of_clock", "normalize_towards", "table_scan",
+    "decode_payload", "parse_payload", "explode_predictions", "project_fields", "strip_zulu", "parse_timestamps",
+    "seconds_to_minutes_job", "clean_arrivals", "serialize_rows", "clean_wire_roundtrip", "validate_rows_job",
+    "redact_fetch_errors", "feed_health", "clean_stream_scan", "dedup_keep_first", "insert_if_absent",
+    "key_conflicts", "reject_summary", "board_changes", "line_activity",
+]
+
+
+def test_no_job_plans_a_cross_join_or_python_rows(spark):
+    tables = str(data_root() / "sf0.001")
+    for name in BATCH_JOBS:
+        text = formatted(getattr(jobs, name)(spark, tables))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in text, (name, banned)
