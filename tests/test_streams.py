@@ -188,3 +188,38 @@ def test_one_ticks_board_is_read_with_a_pushed_filter(spark, tmp_path):
 
     at_tick = arrivals_board(T.arrivals_track(spark, tables), roster, F.timestamp_micros(F.lit(tick["us"])))
     assert Counter(snapshot.collect()) == Counter(at_tick.collect())
+
+
+def test_a_bad_row_is_rejected_with_a_reason_and_the_store_goes_on(spark, tmp_path):
+    import json
+
+    from livearrivals.schema import CLEAN_MESSAGE_SCHEMA
+    from livearrivals.sources.arrivals_table import ArrivalsTable
+    from livearrivals.sources.folders import read_committed
+    from livearrivals.sources.topics import clean_folder_stream
+    from livearrivals.streaming.store import start_store
+
+    # Made-up clean messages; the second lacks towards.
+    def obj(vehicle, towards=True):
+        d = {"vehicleId": vehicle, "lineName": "8", "stationName": "S1", "destinationName": "T1",
+             "timeToStation": 3, "expectedArrival": "2024-07-01T11:03:00.000Z",
+             "timestamp": "2024-07-01T10:59:00.000Z", "timeToLive": "2024-07-01T11:03:30.000Z"}
+        if towards:
+            d["towards"] = "North"
+        return json.dumps(d).encode()
+
+    for i, payload in enumerate([obj("A"), obj("B", towards=False), obj("C")]):
+        df = spark.createDataFrame([(i, 0, i, f"2024-07-01T11:00:0{i}Z", payload)],
+                                   "msg_id bigint, topic_partition int, topic_offset bigint, published_at string, value binary")
+        df.withColumn("published_at", F.col("published_at").cast("timestamp")).select(
+            *CLEAN_MESSAGE_SCHEMA.names).write.parquet(str(tmp_path / "topic" / f"{i}"))
+    stream = clean_folder_stream(spark, str(tmp_path / "topic" / "*"), files_per_batch=1)
+    query = start_store(stream, str(tmp_path / "table"), str(tmp_path / "rejects"), str(tmp_path / "ck"),
+                        trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
+    stored = ArrivalsTable(spark, str(tmp_path / "table")).read()
+    assert sorted(r["vehicle_id"] for r in stored.collect()) == ["A", "C"]
+    assert stored.where(F.col("towards").isNull()).count() == 0
+    rejects = read_committed(spark, str(tmp_path / "rejects"), "batch-").collect()
+    assert [(r["vehicle_id"], r["reject_reason"]) for r in rejects] == [("B", "missing towards")]
