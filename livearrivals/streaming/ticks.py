@@ -178,6 +178,34 @@ def clock_schedule(spark, start, end, board_every: int = 15, purge_every: int =
     return ticks(purge_every, "purge", 1).unionByName(ticks(board_every, "board", 0))
 
 
+def clock_stream(spark, every_seconds: int = 15, kind: str = "board", start=None) -> DataFrame:
+    """A stream of clock ticks (``tick_id``, ``as_of``, ``kind``) for the tick handlers.
+
+    Live (``start`` None): Spark's ``rate`` source, one row a second, keeping
+    every ``every_seconds``-th; an idle feed still refreshes and purges.
+    From ``start`` (an instant): the ``rate-micro-batch`` source, one tick per
+    micro-batch at ``start``, ``start + every_seconds``, ..., so a clock can
+    be replayed exactly.
+    """
+    from livearrivals.functions.times import as_of_literal
+
+    if start is None:
+        rate = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        rate = rate.where(F.col("value") % F.lit(every_seconds) == 0)
+        as_of = F.date_trunc("second", F.col("timestamp"))
+    else:
+        start_ms = spark.range(1).select(F.unix_millis(as_of_literal(start)).alias("ms")).first()["ms"]
+        rate = (
+            spark.readStream.format("rate-micro-batch")
+            .option("rowsPerBatch", 1)
+            .option("advanceMillisPerBatch", every_seconds * 1000)
+            .option("startTimestamp", start_ms)
+            .load()
+        )
+        as_of = F.col("timestamp")
+    return rate.select(F.col("value").alias("tick_id"), as_of.alias("as_of"), F.lit(kind).alias("kind"))
+
+
 def board_snapshot(spark, out_root: str, tick_id: int) -> DataFrame:
     """The board written for one refresh tick, read with a pushed-down tick filter.
 

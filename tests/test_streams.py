@@ -223,3 +223,23 @@ def test_a_bad_row_is_rejected_with_a_reason_and_the_store_goes_on(spark, tmp_pa
     assert stored.where(F.col("towards").isNull()).count() == 0
     rejects = read_committed(spark, str(tmp_path / "rejects"), "batch-").collect()
     assert [(r["vehicle_id"], r["reject_reason"]) for r in rejects] == [("B", "missing towards")]
+
+
+def test_a_replayed_clock_ticks_at_fixed_instants(spark, tmp_path):
+    import time
+
+    from livearrivals.streaming.ticks import clock_stream
+
+    seen = []
+    ticks = clock_stream(spark, every_seconds=300, kind="purge", start="2026-10-25T00:00:00Z")
+    query = ticks.writeStream.foreachBatch(
+        lambda df, _: seen.extend(df.select("tick_id", F.unix_seconds("as_of").alias("s"), "kind").collect())
+    ).option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="0 seconds").start()
+    deadline = time.time() + 60
+    while len(seen) < 3 and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    start = 1792886400  # 2026-10-25T00:00:00Z
+    assert [(r["tick_id"], r["s"], r["kind"]) for r in sorted(seen)[:3]] == [
+        (0, start, "purge"), (1, start + 300, "purge"), (2, start + 600, "purge")
+    ]
