@@ -90,7 +90,7 @@ class TickedStore:
         try:
             write_once(checked.where(~F.col("valid")).drop("valid"), self.rejects_root, prefix)
             upto = batch.agg(F.unix_micros(F.max("published_at")).alias("m")).first()["m"]
-            self._advance(checked.where(F.col("valid")).drop("valid", "reject_reason"), upto, prefix)
+            self._advance(checked.where(F.col("valid")).drop("valid", "reject_reason"), upto, prefix, batch_id)
         finally:
             checked.unpersist()
 
@@ -104,9 +104,13 @@ class TickedStore:
         if "pos" in self.order:
             order_fields.append(T.StructField("pos", T.IntegerType(), True))
         empty = self.spark.createDataFrame([], T.StructType(order_fields + list(CLEAN_SCHEMA.fields)))
-        self._advance(empty, upto_us, f"flush-{upto_us:020d}", has_messages=False)
+        # A flush appends under the instant it settles to (microseconds), far
+        # above any micro-batch id.
+        self._advance(empty, upto_us, f"flush-{upto_us:020d}", upto_us, has_messages=False)
 
-    def _advance(self, valid: DataFrame, upto: int | None, prefix: str, has_messages: bool = True) -> None:
+    def _advance(
+        self, valid: DataFrame, upto: int | None, prefix: str, append_id: int, has_messages: bool = True
+    ) -> None:
         last = self.clock()
         if upto is None or (last is not None and upto <= last):
             due = self.ticks.where(F.lit(False))
@@ -119,14 +123,14 @@ class TickedStore:
         due = due.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if has_messages or due.limit(1).count():
-                self._settle(valid, due, prefix)
+                self._settle(valid, due, prefix, append_id)
         finally:
             due.unpersist()
         if upto is not None:
             progress = self.spark.range(1).select(F.lit(max(upto, last or upto)).cast("bigint").alias("upto_us"))
             write_once(progress, self.progress_root, prefix)
 
-    def _settle(self, valid: DataFrame, due: DataFrame, prefix: str) -> None:
+    def _settle(self, valid: DataFrame, due: DataFrame, prefix: str, append_id: int) -> None:
         purge_ticks = due.where(F.col("kind") == "purge")
         board_ticks = due.where(F.col("kind") == "board")
         current = self.table.read()
@@ -149,7 +153,7 @@ class TickedStore:
                 boards = boards_at_ticks(visible, self.roster, board_ticks, self.lines, inserted_at="_inserted_at")
                 write_once(boards.sortWithinPartitions("tick_id"), self.boards_root, prefix)
             if n_purges == 0:
-                self.table.append(inserted.select(*TABLE_COLUMNS), _batch_number(prefix))
+                self.table.append(inserted.select(*TABLE_COLUMNS), append_id)
                 return
             rows = present.withColumn("_epoch", F.lit(0)).select(*TABLE_COLUMNS, "_epoch", "_free").unionByName(
                 inserted.select(*TABLE_COLUMNS, "_epoch", "_free")
@@ -171,7 +175,3 @@ class TickedStore:
     def boards(self) -> DataFrame | None:
         return read_committed(self.spark, self.boards_root, "")
 
-
-def _batch_number(prefix: str) -> int:
-    digits = "".join(ch for ch in prefix if ch.isdigit())
-    return int(digits) if digits else 0
