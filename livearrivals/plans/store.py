@@ -47,14 +47,15 @@ def store_rows(
     harmless. With ``log_root``, the appended rows are also written there
     with their ``msg_id``. Returns whether rows were appended in this call.
     """
+    # Rejects are written before the append, so an appended batch is done.
+    if table.committed_batch(batch_id):
+        return False
     checked = validate_rows(clean_rows).persist(StorageLevel.MEMORY_AND_DISK)
     first = None
     rows = None
     try:
         rejected = checked.where(~F.col("valid")).drop("valid")
         write_once(rejected, rejects_root, f"batch-{batch_id:012d}")
-        if table.committed_batch(batch_id):
-            return False
         first = first_rows(checked.where(F.col("valid")), order).persist(StorageLevel.MEMORY_AND_DISK)
         stored = table.read()
         rows = new_table_rows(first, stored, order, max_seq(stored), incoming_keys=first.count())
