@@ -16,7 +16,8 @@ Modules:
   versioned arrivals table, the HTTP feed data source).
 - ``plans``: whole jobs composed from the operators, batch and tick replays.
 - ``streaming``: Structured Streaming jobs for cleaning, storing and boards.
-- ``jobs``: one function per named job taking ``(spark, tables_dir)``.
+- ``jobs`` and ``stream_jobs``: one function per named batch or streaming
+  job taking ``(spark, tables_dir)``.
 """
 
 __all__ = ["schema"]
