@@ -93,7 +93,7 @@ def boards_at_ticks(
 
 
 # Most distinct purge instants indexed at once (a schedule, not data).
-MAX_TICK_INSTANTS = 2_000_000
+MAX_TICK_INSTANTS = 1_000_000
 
 
 class TickIndex:
