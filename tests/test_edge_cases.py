@@ -263,3 +263,12 @@ def test_london_time_does_not_depend_on_the_session_zone(spark, session_tz):
     # 2026-10-25 00:59:59 and 01:00:00 UTC, and 2024-03-31 01:00:00 UTC.
     assert tuple(got) == (dt.datetime(2026, 10, 25, 1, 59, 59), dt.datetime(2026, 10, 25, 1, 0, 0),
                           dt.datetime(2024, 3, 31, 2, 0, 0))
+
+
+def test_board_display_labels_in_order(spark, incoming):
+    table = stored_table(incoming)
+    roster = spark.createDataFrame([("8", 1), ("12", 2)], "line_name string, board_order int")
+    labelled = B.with_display_labels(B.arrivals_board(table, roster, ts("11:00:00")))
+    assert labelled.columns == ["Bus Line", "Bus ID", "Next Stop", "Arriving in", "Expected Arrival Time",
+                                "Direction", "Destination"]
+    assert labelled.count() == 4
