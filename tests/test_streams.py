@@ -243,3 +243,16 @@ def test_a_replayed_clock_ticks_at_fixed_instants(spark, tmp_path):
     assert [(r["tick_id"], r["s"], r["kind"]) for r in sorted(seen)[:3]] == [
         (0, start, "purge"), (1, start + 300, "purge"), (2, start + 600, "purge")
     ]
+
+
+def test_landing_redacts_errors_and_keeps_payload_bytes(spark):
+    from livearrivals.sources.topics import landed_raw
+
+    tables = str(data_root() / "sf0.01")
+    raw = T.feed_messages(spark, tables)
+    landed = landed_raw(raw)
+    errors = [r["fetch_error"] for r in landed.where(F.col("fetch_error").isNotNull()).collect()]
+    assert errors and all("app_key=***" in e or "app_key" not in e for e in errors)
+    assert not any("app_key=0" in e for e in errors)
+    same = landed.join(raw, ["msg_id"]).where(landed["value"] != raw["value"]).count()
+    assert same == 0 and landed.count() == raw.count()
