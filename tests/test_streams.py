@@ -254,5 +254,6 @@ def test_landing_redacts_errors_and_keeps_payload_bytes(spark):
     errors = [r["fetch_error"] for r in landed.where(F.col("fetch_error").isNotNull()).collect()]
     assert errors and all("app_key=***" in e or "app_key" not in e for e in errors)
     assert not any("app_key=0" in e for e in errors)
-    same = landed.join(raw, ["msg_id"]).where(landed["value"] != raw["value"]).count()
-    assert same == 0 and landed.count() == raw.count()
+    pairs = landed.select("msg_id", F.col("value").alias("landed_value")).join(raw.select("msg_id", "value"), "msg_id")
+    assert pairs.where(F.col("landed_value") != F.col("value")).count() == 0
+    assert landed.count() == raw.count() == pairs.count()
