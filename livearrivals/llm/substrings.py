@@ -21,9 +21,9 @@ from livearrivals.llm.columns import id_and_text, map_batches, utf8
 from livearrivals.llm.rolling import BASES, Powers, WordHashes, window_hashes
 from livearrivals.sources.tables import read_table
 
-PERIOD = 31
-#: A perfect difference set modulo 31: each residue is the difference of one ordered pair.
-COVER = (1, 5, 11, 24, 25, 27)
+PERIOD = 21
+#: A perfect difference set modulo 21: each residue but 0 is the difference of one ordered pair.
+COVER = (0, 1, 4, 14, 16)
 NO_ID = (1 << 63) - 1
 
 
@@ -60,9 +60,11 @@ class _Windows:
 
 
 def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
-    """(doc_id, h1, h2): the hashes of each document's windows that also start in a document with a smaller id.
+    """(doc_id, h1): the first hash of each document's windows that also start in a document with a smaller id.
 
-    ``docs`` has a doc_id that is never null and a text. ``window_words`` is over 31.
+    Both hashes decide whether windows are equal; one tells the windows of a document apart.
+
+    ``docs`` has a doc_id that is never null and a text. ``window_words`` is over 21.
     """
 
     windows = _Windows(window_words)
@@ -89,7 +91,14 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
 
     full = map_batches(docs.join(regions, "doc_id"), extend, "doc_id long, h1 long, h2 long")
     first = full.groupBy("h1", "h2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return full.join(first, ["h1", "h2"]).where("doc_id > low").select("doc_id", "h1", "h2")
+    return full.join(first, ["h1", "h2"]).where("doc_id > low").select("doc_id", "h1")
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """Ids of the rows whose whole text a row with a smaller id has too."""
+    keys = docs.select("doc_id", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
+    first = keys.groupBy("k1", "k2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return keys.join(first, ["k1", "k2"]).where("doc_id > low").select("doc_id").distinct()
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,22 +111,23 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
     count as later than all others. An empty table gives no rows.
     """
     docs = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    repeats = repeated_windows(docs, window_words).groupBy("doc_id").agg(F.collect_set(F.struct("h1", "h2")).alias("repeats"))
+    docs = docs.join(later_copies(docs).withColumn("copied", F.lit(True)), "doc_id", "left")
+    repeats = repeated_windows(docs.where("copied is null").drop("copied"), window_words).groupBy("doc_id").agg(F.collect_set("h1").alias("repeats"))
 
     windows = _Windows(window_words)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, kept = [], []
-        for text, repeats in zip(utf8(batch["text"]), batch["repeats"], strict=True):
+        for text, copied, repeats in zip(utf8(batch["text"]), batch["copied"], batch["repeats"], strict=True):
             words = text.split()
             counts.append(len(words))
+            if copied.is_valid and len(words) >= window_words:
+                kept.append(b"")
+                continue
             if not repeats.is_valid or len(words) < window_words:
                 kept.append(b" ".join(words))
                 continue
-            pairs = repeats.values
-            known = np.empty(len(pairs), dtype=[("h1", "<i8"), ("h2", "<i8")])
-            known["h1"], known["h2"] = pairs.field("h1").to_numpy(), pairs.field("h2").to_numpy()
-            starts = np.isin(windows.full(windows.words.of(words)), known)
+            starts = np.isin(windows.full(windows.words.of(words))["h1"], repeats.values.to_numpy())
             edges = np.zeros(len(words) + 1, np.int64)
             edges[: len(starts)] += starts
             edges[window_words:] -= starts
