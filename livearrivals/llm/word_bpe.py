@@ -31,8 +31,10 @@ from livearrivals.sources.tables import read_table
 BLOCK_BYTES = 32_000_000
 #: Rows whose pieces are joined at once; Arrow's short strings hold 2 GB together.
 ROWS_AT_ONCE = 256
+WORDS_AT_ONCE = 10_000
 BLOCK = pa.schema({"block": pa.int64(), "ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
-                   "positions": pa.binary(), "words": pa.list_(pa.binary())})
+                   "positions": pa.binary(), "words": pa.binary()})
+WORDS = pa.schema({"block": pa.int64(), "numbers": pa.binary(), "sizes": pa.binary(), "tokens": pa.binary()})
 ENCODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.list_(pa.int32())})
 
 
@@ -69,15 +71,22 @@ class _Numbers(dict):
         return n
 
 
-def packed(positions: np.ndarray) -> bytes:
-    """Positions as compressed bytes, high and low bytes apart."""
-    planes = np.ascontiguousarray(positions.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
+def zipped(data: bytes) -> bytes:
+    """Compressed bytes after their length."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd").compress(data, asbytes=True)
 
 
-def unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.Codec("zstd").decompress(data, 4 * n, asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+def unzipped(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers under 2**32 as compressed bytes, high and low bytes apart."""
+    return zipped(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(unzipped(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
@@ -89,7 +98,8 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
         digest = xxhash.xxh64(positions)
         for part in (repr(ids).encode(), repr(lengths).encode(), *numbers):
             digest.update(part)
-        row = {"block": digest.intdigest() - (1 << 63), "ids": ids, "lengths": lengths, "positions": positions, "words": list(numbers)}
+        row = {"block": digest.intdigest() - (1 << 63), "ids": ids, "lengths": lengths, "positions": positions,
+               "words": zipped(b" ".join(numbers))}
         return pa.RecordBatch.from_pylist([row], BLOCK)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +116,32 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
         if ids:
             yield block(ids, found, numbers)
 
-    return docs.mapInArrow(work, "block long, ids array<long>, lengths array<long>, positions binary, words array<binary>")
+    return docs.mapInArrow(work, "block long, ids array<long>, lengths array<long>, positions binary, words binary")
 
 
 def encode_words(words: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """The table of distinct words, (word, blocks), with the token ids of each word."""
+    """Token ids for the table of distinct words, (word, places), packed by the block they go back to.
+
+    places lists the blocks that hold a word, each with the word's number there.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [word.decode() for word in utf8(batch["word"])]
         ids = [e.ids for e in vocabulary.value.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        return pa.record_batch({"word": batch["word"], "blocks": batch["blocks"], "tokens": pa.array(ids, pa.list_(pa.int32()))})
-
-    return map_batches(words, work, "word binary, blocks array<long>, tokens array<int>")
+        sizes = np.array([len(x) for x in ids], np.int64)
+        tokens, starts = np.array([i for x in ids for i in x], np.int64), np.cumsum(sizes) - sizes
+        places = batch["places"].flatten()
+        word = np.repeat(np.arange(len(ids)), pc.list_value_length(batch["places"]).to_numpy())
+        block, number = places.field("block").to_numpy(), places.field("number").to_numpy()
+        order = np.lexsort((number, block))
+        rows = []
+        for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
+            mine = word[part]
+            rows.append({"block": int(block[part[0]]), "numbers": packed(np.diff(number[part], prepend=0)), "sizes": packed(sizes[mine]),
+                         "tokens": packed(tokens[ragged(starts[mine], sizes[mine])])})
+        return pa.RecordBatch.from_pylist(rows, WORDS)
+
+    return map_batches(words, work, "block long, numbers binary, sizes binary, tokens binary")
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -128,21 +152,20 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def fill_block(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """(doc_id, tokens) of the documents of one block, from the token ids of its words."""
-    words = words.combine_chunks()
-    tokens = words["tokens"].combine_chunks()
-    offsets, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
-    done = []
+    parts = [[unpacked(x.as_py()).astype(np.int64) for x in words[c]] for c in ("numbers", "sizes", "tokens")]
+    none = np.zeros(0, np.int64)
+    number, size, tokens = (np.concatenate([none, *x]) for x in ([np.cumsum(x) for x in parts[0]], *parts[1:]))
+    sizes, starts = np.full(number.max(initial=-1) + 1, -1), np.zeros(number.max(initial=-1) + 1, np.int64)
+    sizes[number], starts[number] = size, np.cumsum(size) - size
+    done = [ENCODED.empty_table()]
     for row in blocks.to_batches(max_chunksize=1):
-        lengths = row["lengths"].values.to_numpy()
-        at = pc.index_in(row["words"].flatten(), words["word"].combine_chunks())
-        if at.null_count:
+        word = unpacked(row["positions"][0].as_py())
+        if len(word) and (word.max() >= len(sizes) or (sizes < 0).any()):
             raise RuntimeError("a block lacks words of its own list: the documents changed between two reads")
-        word = at.to_numpy()[unpacked(row["positions"][0].as_py(), int(lengths.sum()))] if lengths.sum() else np.zeros(0, np.int64)
-        sizes = np.diff(offsets)[word]
-        ends = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(lengths)))]
-        ids = pa.array(values[ragged(offsets[word].astype(np.int64), sizes)], pa.int32())
+        ends = np.concatenate(([0], np.cumsum(sizes[word])))[np.concatenate(([0], np.cumsum(row["lengths"].flatten().to_numpy())))]
+        ids = pa.array(tokens[ragged(starts[word], sizes[word])], pa.int32())
         done.append(pa.table({"doc_id": row["ids"].flatten(), "tokens": pa.ListArray.from_arrays(ends.astype(np.int32), ids)}))
-    return pa.concat_tables(done) if done else ENCODED.empty_table()
+    return pa.concat_tables(done)
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,13 +179,19 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     vocabulary = docs.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer))
     blocks = pack_blocks(id_and_text(docs, id_col, text_col)).repartition("block")
 
-    def word_lists(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"block": batch["block"], "words": batch["words"]})
+    def word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch["block"].to_pylist(), batch["words"], strict=True):
+                words = pa.array(unzipped(words.as_py()).split(), pa.binary())
+                numbers = np.arange(len(words), dtype=np.int32)
+                for at in range(0, len(words), WORDS_AT_ONCE):
+                    part = words.slice(at, WORDS_AT_ONCE)
+                    yield pa.record_batch({"word": part, "block": np.full(len(part), block), "number": numbers[at : at + WORDS_AT_ONCE]})
 
     # A function over whole rows keeps the shuffled blocks one shared exchange.
-    lists = map_batches(blocks, word_lists, "block long, words array<binary>")
-    distinct = lists.select("block", F.explode("words").alias("word")).groupBy("word").agg(F.collect_set("block").alias("blocks"))
-    encoded = encode_words(distinct, vocabulary).select(F.explode("blocks").alias("block"), "word", "tokens")
+    words = blocks.mapInArrow(word_lists, "word binary, block long, number int")
+    distinct = words.groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("places"))
+    encoded = encode_words(distinct, vocabulary)
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(fill_block, "doc_id long, tokens array<int>")
 
 
