@@ -61,8 +61,9 @@ def text_nodes(page: str) -> list[tuple[str, str, str, int]]:
             if depth is not None:
                 del stack[depth:]
         elif name not in VOID and not tag[4].endswith("/"):
-            if name in ("p", "li") and any(t == name for t, _ in stack[-3:]):  # these end where the next one starts
-                del stack[max(i for i, (t, _) in enumerate(stack) if t == name) :]
+            inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
+            if inner is not None and name not in INLINE and stack[inner][0] in ("p", name if name == "li" else "p"):
+                del stack[inner:]  # a paragraph ends where the next block starts, a list item at the next one
             part = stack[-1][1] if stack else ""
             words = set(re.split(r"[^a-z0-9]+", " ".join("".join(m.groups("")[1:]) for m in ATTRIBUTE.finditer(tag[4])).lower()))
             if part != "other":
@@ -86,10 +87,10 @@ def path_scores(nodes: list[tuple[str, str]]) -> dict[str, float]:
     kernel = np.exp(-0.5 * (reach / REACH) ** 2)
     weight = np.convolve(np.ones(len(nodes)), kernel)[3:-3]
     length, marks = (np.convolve(series, kernel)[3:-3] / weight for series in ratios.T)
-    best: dict[str, float] = {}
+    totals: dict[str, float] = defaultdict(float)
     for (path, _), score in zip(nodes, length * (1 + marks), strict=True):
-        best[path] = max(best.get(path, 0.0), float(score))
-    return best
+        totals[path] += float(score) / sums[path][2]
+    return dict(totals)
 
 
 def main_text(page: str) -> str:
