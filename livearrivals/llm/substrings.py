@@ -41,11 +41,11 @@ class _Windows:
         return at, found[at]
 
     def full(self, hashes: np.ndarray) -> np.ndarray:
-        """Two independent 64-bit hashes of each full window, as one array of records."""
+        """Two independent hashes of each full window, of 64 and 32 bits, as one array of records."""
         mixed = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(BASES[1])
-        pair = np.empty(max(0, len(hashes) - self.window + 1), dtype=[("h1", "<i8"), ("h2", "<i8")])
+        pair = np.empty(max(0, len(hashes) - self.window + 1), dtype=[("h1", "<i8"), ("h2", "<i4")])
         pair["h1"] = window_hashes(hashes, self.window, self.powers[0]).view(np.int64)
-        pair["h2"] = window_hashes(mixed, self.window, self.powers[1]).view(np.int64)
+        pair["h2"] = (window_hashes(mixed, self.window, self.powers[1]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
         return pair
 
     def near(self, hashes: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -86,10 +86,10 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
             at = windows.near(hashes, anchors.values.to_numpy().view(np.uint64))
             found.append(np.unique(windows.full(hashes)[at]))
         ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found])
-        rows = np.concatenate(found) if found else np.zeros(0, dtype=[("h1", "<i8"), ("h2", "<i8")])
+        rows = np.concatenate(found) if found else np.zeros(0, dtype=[("h1", "<i8"), ("h2", "<i4")])
         return pa.record_batch({"doc_id": ids, "h1": np.ascontiguousarray(rows["h1"]), "h2": np.ascontiguousarray(rows["h2"])})
 
-    full = map_batches(docs.join(regions, "doc_id"), extend, "doc_id long, h1 long, h2 long")
+    full = map_batches(docs.join(regions, "doc_id"), extend, "doc_id long, h1 long, h2 int")
     first = full.groupBy("h1", "h2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     return full.join(first, ["h1", "h2"]).where("doc_id > low").select("doc_id", "h1")
 
