@@ -62,6 +62,15 @@ class TokenizerFile:
         pieces = {i: piece for piece, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         return pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.string())
 
+    def texts(self, tokens: pa.ListArray) -> pa.Array:
+        """The pieces of each row's token ids, looked up by id and joined by spaces."""
+        done = [pa.array([], pa.string())]
+        for at in range(0, len(tokens), ROWS_AT_ONCE):
+            part = tokens.slice(at, ROWS_AT_ONCE)
+            ends = np.cumsum(np.concatenate(([0], pc.list_value_length(part).fill_null(0).to_numpy(zero_copy_only=False))))
+            done.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.pieces.take(part.flatten())), " "))
+        return pa.concat_arrays(done)
+
 
 class _Numbers(dict):
     """Numbers the words of a block in the order in which they first occur."""
@@ -168,9 +177,11 @@ def fill_block(blocks: pa.Table, words: pa.Table) -> pa.Table:
     return pa.concat_tables(done)
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """(doc_id, tokens): the token ids of every row's whole text, without special tokens being added.
 
+    With ``decoded``, a third column holds the ids decoded again, which saves a later ``decode`` the way to Python.
+
     ``tokenizer`` is the path of a tokenizers file whose tokens don't cross white
     space. Strings of special tokens in a text become those tokens, as the library
     does. Null and empty texts have no tokens; repeated rows each give a row.
@@ -192,7 +203,16 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     words = blocks.mapInArrow(word_lists, "word binary, block long, number int")
     distinct = words.groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("places"))
     encoded = encode_words(distinct, vocabulary)
-    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(fill_block, "doc_id long, tokens array<int>")
+
+    def fill(block: pa.Table, tokens: pa.Table) -> pa.Table:
+        done = fill_block(block, tokens)
+        if not decoded:
+            return done
+        texts = [vocabulary.value.texts(part) for part in done["tokens"].chunks]
+        return done.append_column("decoded", pa.chunked_array(texts, pa.string()))
+
+    schema = "doc_id long, tokens array<int>" + ", decoded string" * decoded
+    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(fill, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens") -> DataFrame:
@@ -203,14 +223,8 @@ def decode(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens") -> Da
     """
     vocabulary = encoded.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer))
 
-    def joined(tokens: pa.ListArray) -> pa.Array:
-        pieces = vocabulary.value.pieces.take(tokens.flatten())
-        ends = np.cumsum(np.concatenate(([0], pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False))))
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), " ")
-
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = [joined(batch["tokens"].slice(at, ROWS_AT_ONCE)) for at in range(0, batch.num_rows, ROWS_AT_ONCE)]
-        return pa.record_batch({"row": batch["row"], "decoded": pa.concat_arrays(parts or [pa.array([], pa.string())])})
+        return pa.record_batch({"row": batch["row"], "decoded": vocabulary.value.texts(batch["tokens"])})
 
     row = F.struct(*[F.col(c) for c in encoded.columns])
     done = map_batches(encoded.select(row.alias("row"), F.col(tokens_col).alias("tokens")), work,
@@ -228,6 +242,6 @@ def encoded_digests(spark: SparkSession, tables_dir: str, tokenizers: str | None
 
 def digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document."""
-    done = decode(encode(docs, tokenizer), tokenizer)
+    done = encode(docs, tokenizer, decoded=True)
     return done.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
