@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from livearrivals.functions.payload import parse_clean_message
 from livearrivals.functions.times import feed_time
@@ -25,13 +25,15 @@ def to_wire_json(prefix: str = "") -> Column:
     )
 
 
-def from_wire_json(json_str: Column) -> list[Column]:
-    """The nine clean columns decoded from one clean-topic JSON object.
+def from_wire_object(obj: Column) -> list[Column]:
+    """The nine clean columns of one parsed clean-topic object.
+
+    Pass a column of the parsed object, not the parsing expression, which each
+    field would repeat.
 
     The countdown is already in minutes and is not divided again; times are
     read as UTC instants with millisecond precision.
     """
-    obj = parse_clean_message(json_str)
     cols = []
     for wire, clean in WIRE_TO_CLEAN.items():
         field = obj.getField(wire)
@@ -39,3 +41,14 @@ def from_wire_json(json_str: Column) -> list[Column]:
             field = feed_time(field)
         cols.append(field.alias(clean))
     return cols
+
+
+def from_wire_json(json_str: Column) -> list[Column]:
+    """The nine clean columns of one JSON text; over whole tables, ``read_wire_json`` parses each text once."""
+    return from_wire_object(parse_clean_message(json_str))
+
+
+def read_wire_json(rows: DataFrame, json_str: Column) -> DataFrame:
+    """``rows`` with the nine clean columns of the JSON objects in ``json_str``, each parsed once."""
+    parsed = rows.select(*rows.columns, parse_clean_message(json_str).alias("wire_object"))
+    return parsed.select(*rows.columns, *from_wire_object(F.col("wire_object")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from livearrivals import session
 from livearrivals.functions.text import normalize_towards as towards_for_display, redact_credentials
 from livearrivals.functions.times import clock_text, feed_time, local_time, seconds_to_minutes
-from livearrivals.functions.wire import from_wire_json, to_wire_json
+from livearrivals.functions.wire import read_wire_json, to_wire_json
 from livearrivals.operators import board as B
 from livearrivals.operators import clean as C
 from livearrivals.operators import reports as R
@@ -112,7 +112,7 @@ def serialize_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_wire_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows written as wire JSON and read back; equal to the input rows."""
     wire = serialize_rows(spark, tables_dir)
-    return wire.select("msg_id", "pos", *from_wire_json(F.col("value")))
+    return read_wire_json(wire, F.col("value")).drop("value")
 
 
 def validate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,12 +131,11 @@ def redact_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-line feeds merged into one, duplicates kept.
 
-    The raw topic is landed partitioned by polled line, each line's feed is
-    read from its own partition, and the feeds are unioned.
+    The raw topic is landed in one folder per polled line, and all folders are
+    read as one table, however many lines there are.
     """
     spark = _utc(spark)
-    landed = flows.land_by_line(T.feed_messages(spark, tables_dir), session.run_dir(spark, "feeds"))
-    return flows.union_line_feeds(flows.line_feeds(landed))
+    return flows.land_by_line(T.feed_messages(spark, tables_dir), session.run_dir(spark, "feeds"))
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,10 +56,11 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 def explode_predictions(raw: DataFrame) -> DataFrame:
     """One row per payload element with its 0-based ``pos``; empty arrays give none."""
     parsed = parse_messages(raw)
+    # The outer form needs no filter on the array before it, which would parse each payload twice.
     return parsed.select(
         *_others(parsed, "predictions"),
-        F.posexplode("predictions").alias("pos", "prediction"),
-    )
+        F.posexplode_outer("predictions").alias("pos", "prediction"),
+    ).where("pos is not null")
 
 
 def project_fields(raw: DataFrame) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from livearrivals import session
 from livearrivals.functions.payload import decode_payload
-from livearrivals.functions.wire import from_wire_json
+from livearrivals.functions.wire import read_wire_json
 from livearrivals.operators.board import arrivals_board
 from livearrivals.operators.clean import clean_arrivals, spread_messages
 from livearrivals.plans.store import store_rows
@@ -20,9 +18,6 @@ from livearrivals.sources.folders import committed_children, write_once
 # Arrival order on the clean topic: one prediction per message.
 CLEAN_TOPIC_ORDER = ["published_at", "topic_partition", "topic_offset"]
 
-# Most distinct polled lines the feed may be split into as separate feeds.
-MAX_FEEDS = 10_000
-
 
 def decode_clean_messages(messages: DataFrame) -> DataFrame:
     """Clean-topic messages to the nine clean columns, other columns kept.
@@ -32,40 +27,23 @@ def decode_clean_messages(messages: DataFrame) -> DataFrame:
     session.use_utc(messages.sparkSession)
     messages = spread_messages(messages)
     others = [c for c in messages.columns if c != "value"]
-    return messages.select(*others, *from_wire_json(decode_payload(F.col("value"))))
+    rows = messages.withColumn("wire_text", decode_payload(F.col("value"))).drop("value")
+    return read_wire_json(rows, F.col("wire_text")).select(*others, *CLEAN_COLUMNS)
 
 
-def line_feeds(raw: DataFrame) -> list[DataFrame]:
-    """One feed per polled line; NULL lines form their own feed.
+def land_by_line(raw: DataFrame, root: str) -> DataFrame:
+    """Land raw messages in one folder per polled line and read all of them back, duplicates kept.
 
-    Each feed is a filter on ``line_requested``; on a raw topic folder
-    partitioned by line (see ``land_by_line``) every feed reads only its own
-    partition, so the feeds together read the topic once.
+    The folder's name only sorts the files; the line itself stays a column, so that
+    ``08``, the empty text and NULL come back as they were.
     """
-    lines = raw.select("line_requested").distinct().limit(MAX_FEEDS + 1).collect()
-    if len(lines) > MAX_FEEDS:
-        raise ValueError(f"more than {MAX_FEEDS} polled lines")
-    feeds = []
-    for row in lines:
-        line = row["line_requested"]
-        cond = F.col("line_requested").isNull() if line is None else F.col("line_requested") == F.lit(line)
-        feeds.append(raw.where(cond))
-    return feeds
-
-
-def land_by_line(raw: DataFrame, root: str) -> DataFrame:
-    """Land raw messages in a folder partitioned by polled line; read it back."""
-    path = write_once(raw, root, "by-line", partition_by=["line_requested"])
+    named = raw.withColumn("feed", F.concat(F.lit("line-"), F.coalesce("line_requested", F.lit(""))))
+    path = write_once(named, root, "by-line", partition_by=["feed"])
     if path is None:
         path = f"{root.rstrip('/')}/" + committed_children(raw.sparkSession, root, "by-line-")[0]
     return raw.sparkSession.read.parquet(path).select(*raw.columns)
 
 
-def union_line_feeds(feeds: list[DataFrame]) -> DataFrame:
-    """Merge per-line feeds into one, keeping duplicates, in no fixed order."""
-    return reduce(lambda a, b: a.unionByName(b), feeds)
-
-
 def append_clean_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store new valid clean-topic rows on top of ``arrivals_track``; the rows appended."""
     work = session.run_dir(spark, "table-sink")

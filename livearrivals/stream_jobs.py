@@ -19,6 +19,7 @@ from livearrivals.schema import CLEAN_COLUMNS, KEY, TICK_SCHEMA
 from livearrivals.sources import tables as T
 from livearrivals.sources.arrivals_table import ArrivalsTable
 from livearrivals.sources.folders import read_committed, write_once
+from livearrivals.sources.tables import read_table, table_path
 from livearrivals.sources.topics import clean_folder_stream, landed_raw, raw_folder_stream, folder_stream
 from livearrivals.streaming.clean import start_cleaning
 from livearrivals.streaming.store import start_store
@@ -31,16 +32,25 @@ AVAILABLE_NOW = {"availableNow": True}
 DEDUP_WATERMARK = "30 minutes"
 
 
+def _stored(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a stream finds a table, one file or a folder of part files; raises if it is missing.
+
+    The last letter is a pattern: a file stream takes a plain path for a folder.
+    """
+    read_table(spark, tables_dir, name)
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def _raw(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return raw_folder_stream(spark, tables_dir, file_glob="feed_messages.parquet", **kw)
+    return raw_folder_stream(spark, _stored(spark, tables_dir, "feed_messages"), **kw)
 
 
 def _clean_topic(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return clean_folder_stream(spark, tables_dir, file_glob="clean_messages.parquet", **kw)
+    return clean_folder_stream(spark, _stored(spark, tables_dir, "clean_messages"), **kw)
 
 
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return folder_stream(spark, tables_dir, TICK_SCHEMA, file_glob="clock_ticks.parquet")
+    return folder_stream(spark, _stored(spark, tables_dir, "clock_ticks"), TICK_SCHEMA)
 
 
 def _run(query) -> None:
