@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from livearrivals.llm.columns import map_batches, plain_words, utf8
 from livearrivals.sources.tables import read_table
 
 K1, B = 1.2, 0.75
-ITEMS_PER_BLOCK = 16
+ITEMS_PER_BLOCK = 4
 #: Items indexed at once; more items take further passes over the documents.
-ITEMS_PER_INDEX = 20_000
+ITEMS_PER_INDEX = 2_000
 
 
 def shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
@@ -71,24 +72,21 @@ class ItemIndex:
         if not self.items:
             return {}
         missing = len(self.postings)
-        terms = np.fromiter((self.number.get(w, missing) for w in words), np.int64, len(words))
+        terms = np.fromiter(map(self.number.get, words, repeat(missing)), np.int64, len(words))
         at = np.flatnonzero(terms != missing)
+        terms = terms[at]
         best: dict[int, float] = {}
-        if not len(at):
-            return best
         step = passage_words // 2
-        upper = self.block_max[terms[at]]
-        halves = np.zeros((len(words) // step + 2, upper.shape[1]), np.float32)
-        edges = np.flatnonzero(np.diff(at // step, prepend=-1))
-        halves[(at // step)[edges]] = np.add.reduceat(upper, edges, axis=0)
-        for passage in np.flatnonzero((halves[:-1] + halves[1:]).max(axis=1) >= threshold - 1e-4):
-            inside = np.unique(terms[passage * step : (passage + 2) * step])
-            inside = inside[inside != missing]
-            blocks = self.block_max[inside].sum(axis=0) >= threshold - 1e-4
+        edges = np.searchsorted(at, np.arange(0, len(words) + 2 * step, step)).tolist()
+        for first, end in zip(edges, edges[2:] or edges[1:], strict=False):
+            inside = np.sort(terms[first:end])
+            inside = inside[np.diff(inside, prepend=-1) > 0]
+            bounds = self.block_max[inside]
+            blocks = bounds.sum(axis=0) >= threshold - 1e-4
             if not blocks.any():
                 continue
             scores = np.zeros(len(self.items))
-            for k in inside[self.block_max[inside][:, blocks].max(axis=1) > 0].tolist():
+            for k in inside[bounds[:, blocks].max(axis=1) > 0].tolist():
                 held, weights = self.postings[k]
                 scores[held] += weights
             for i in np.flatnonzero((scores >= threshold - 1e-9) & blocks[np.arange(len(scores)) // ITEMS_PER_BLOCK]).tolist():
