@@ -6,6 +6,9 @@ from pyspark.sql import Column, functions as F
 
 from livearrivals.schema import CLEAN_WIRE_SCHEMA, PAYLOAD_SCHEMA
 
+# The parser's lenient forms are malformed JSON here.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def decode_payload(value: Column) -> Column:
     """Message bytes as UTF-8 text; invalid byte sequences become U+FFFD.
@@ -24,9 +27,9 @@ def parse_payload(json_str: Column) -> Column:
     object becomes a one-element array, and ``null``, malformed JSON or an array
     holding a non-object element give NULL.
     """
-    return F.from_json(json_str, PAYLOAD_SCHEMA)
+    return F.from_json(json_str, PAYLOAD_SCHEMA, STRICT_JSON)
 
 
 def parse_clean_message(json_str: Column) -> Column:
     """Parse one clean-topic JSON object; missing keys give NULL fields."""
-    return F.from_json(json_str, CLEAN_WIRE_SCHEMA)
+    return F.from_json(json_str, CLEAN_WIRE_SCHEMA, STRICT_JSON)

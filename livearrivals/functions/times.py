@@ -18,12 +18,14 @@ def parse_instant(text: Column) -> Column:
     """Read ISO date-time text as a UTC instant, truncated to milliseconds.
 
     Text without an offset is read in the session zone, which the jobs pin to
-    UTC; an explicit offset such as ``+00:00`` is honoured. Unreadable text
-    gives NULL instead of failing the job (ANSI mode stays on elsewhere).
+    UTC; an explicit offset such as ``+00:00`` is honoured. Unreadable text, or
+    text without a whole date and a time, gives NULL instead of failing the job
+    (ANSI mode stays on elsewhere).
     Millisecond precision matches what the JSON wire form can carry, so rows
     are equal with or without a trip through the clean topic.
     """
-    return F.date_trunc("millisecond", F.try_to_timestamp(text))
+    dated = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
+    return F.date_trunc("millisecond", F.when(dated, F.try_to_timestamp(text)))
 
 
 def feed_time(text: Column) -> Column:

@@ -19,10 +19,12 @@ from livearrivals.operators import board as B
 from livearrivals.operators import clean as C
 from livearrivals.operators import reports as R
 from livearrivals.operators import store as S
-from livearrivals.operators.validate import validate_rows
+from livearrivals.operators import calls
+from livearrivals.operators.validate import split_valid, validate_rows
 from livearrivals.plans import flows
 from livearrivals.schema import CLEAN_COLUMNS, TABLE_COLUMNS
 from livearrivals.sources import tables as T
+from livearrivals.sources.folders import write_once
 
 # The instant a board or purge is computed for when none is given: the
 # moment the stored tables describe (00:58 UTC on the night the clocks go back).
@@ -116,8 +118,10 @@ def clean_wire_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each clean row marked valid or rejected, with a reason."""
-    return validate_rows(_clean_rows(spark, tables_dir)).select("msg_id", "pos", "valid", "reject_reason")
+    """Each clean row marked valid or rejected, with a reason; rejected rows are also written to a folder of their own."""
+    rows = _clean_rows(spark, tables_dir)
+    write_once(split_valid(rows)[1], session.run_dir(spark, "validate"), "rejects")
+    return validate_rows(rows).select("msg_id", "pos", "valid", "reject_reason")
 
 
 def redact_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +155,17 @@ def line_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- the clean topic and the store ------------------------------------------------
 
 
+def stop_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each bus called at each stop, from the last of its many predictions."""
+    rows = flows.decode_clean_messages(T.clean_messages(_utc(spark), tables_dir))
+    return calls.stop_calls(split_valid(rows)[0], flows.CLEAN_TOPIC_ORDER)
+
+
+def bus_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between successive buses per line, direction and stop, and the wait they cause."""
+    return calls.bus_headways(stop_calls(spark, tables_dir))
+
+
 def clean_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-topic messages decoded into typed rows (minutes not divided again)."""
     return flows.decode_clean_messages(T.clean_messages(_utc(spark), tables_dir)).select(

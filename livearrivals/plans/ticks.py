@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from livearrivals import session
 from livearrivals.operators.board import BOARD_GROUP, board_columns, filter_imminent, roster_filter
 from livearrivals.operators.store import keep_first
 from livearrivals.schema import ARRIVAL_ORDER, CLEAN_COLUMNS, DEFAULT_HORIZON_MINUTES, DISPLAY_TZ, KEY
@@ -92,52 +93,50 @@ def boards_at_ticks(
     return board_columns(picked, tz, keep=["tick_id"])
 
 
-# Most distinct purge instants indexed at once (a schedule, not data).
-MAX_TICK_INSTANTS = 1_000_000
+def number_ticks(ticks: DataFrame, *order: str) -> DataFrame:
+    """``ticks`` with ``_i``, their place from 1 on by ``as_of`` and then ``order``.
+
+    Each day's ticks are numbered by themselves; the number of ticks on earlier
+    days, one row per day, is added to them.
+    """
+    dated = ticks.where(F.col("as_of").isNotNull()).withColumn("_day", _bucket(F.col("as_of"), 86_400))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("_day").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = F.row_number().over(Window.partitionBy("_day").orderBy("as_of", *order))
+    numbered = dated.withColumn("_inside", inside).join(days, "_day")
+    return numbered.select(*ticks.columns, (F.col("_before") + F.col("_inside")).cast("int").alias("_i"))
 
 
 class TickIndex:
     """Sorted distinct tick instants, for as-of lookups against them.
 
-    The instants of a schedule are few (one per purge), so they are counted
-    and checked against ``MAX_TICK_INSTANTS`` before they are fetched; the
-    gaps between consecutive instants become a small table that is spread
-    over time buckets once and broadcast to every lookup.
+    The gaps between consecutive instants become a table spread over time
+    buckets. It is checkpointed once, and broadcast to every lookup when its
+    number of rows allows.
     """
 
     def __init__(self, ticks: DataFrame):
-        spark = ticks.sparkSession
-        us = ticks.select(F.unix_micros("as_of").alias("us")).where(F.col("us").isNotNull()).distinct()
-        rows = us.orderBy("us").limit(MAX_TICK_INSTANTS + 1).collect()
-        if len(rows) > MAX_TICK_INSTANTS:
-            raise ValueError(f"more than {MAX_TICK_INSTANTS} tick instants")
-        self.instants = [r["us"] for r in rows]
-        self.n = len(self.instants)
-        pairs = [(self.instants[i], self.instants[i + 1], i + 1) for i in range(self.n - 1)]
-        gaps = spark.createDataFrame(pairs, "lo_us bigint, hi_us bigint, i int")
-        self.gaps = gaps.select(
-            F.timestamp_micros("lo_us").alias("_gap_lo"),
-            F.timestamp_micros("hi_us").alias("_gap_hi"),
-            F.col("i").alias("_gap_i"),
-            F.explode(
-                F.sequence(
-                    _bucket(F.timestamp_micros("lo_us"), PURGE_BUCKET_SECONDS),
-                    _bucket(F.timestamp_micros("hi_us"), PURGE_BUCKET_SECONDS),
-                )
-            ).alias("_gb"),
-        )
+        session.ensure_checkpoint_dir(ticks.sparkSession)
+        instants = number_ticks(ticks.select("as_of").distinct()).checkpoint()
+        self.n, self.first, self.last = _bounds(instants)
+        following = instants.select(F.col("as_of").alias("_gap_hi"), (F.col("_i") - 1).alias("_gap_i"))
+        gaps = instants.select(F.col("as_of").alias("_gap_lo"), F.col("_i").alias("_gap_i")).join(following, "_gap_i")
+        buckets = F.sequence(_bucket(F.col("_gap_lo"), PURGE_BUCKET_SECONDS), _bucket(F.col("_gap_hi"), PURGE_BUCKET_SECONDS))
+        self.gaps = gaps.select("_gap_lo", "_gap_hi", "_gap_i", F.explode(buckets).alias("_gb")).checkpoint()
+        self.gap_rows = self.gaps.count()
 
     def count_at_or_before(self, df: DataFrame, value: str, out: str) -> DataFrame:
         """Add ``out``: how many instants are at or before ``value`` (NULL stays NULL)."""
         v = F.col(value)
         if self.n == 0:
             return df.withColumn(out, F.when(v.isNotNull(), F.lit(0)).cast("int"))
-        lo = F.timestamp_micros(F.lit(self.instants[0]))
-        hi = F.timestamp_micros(F.lit(self.instants[-1]))
+        lo, hi = self.first, self.last
         inside = v.isNotNull() & (v >= lo) & (v < hi)
         tagged = df.withColumn("_vb", F.when(inside, _bucket(v, PURGE_BUCKET_SECONDS)))
         joined = tagged.join(
-            _maybe_broadcast(self.gaps, self.n),
+            _maybe_broadcast(self.gaps, self.gap_rows),
             (F.col("_vb") == F.col("_gb")) & (v >= F.col("_gap_lo")) & (v < F.col("_gap_hi")),
             "left",
         )
@@ -236,15 +235,8 @@ def board_changes(boards: DataFrame, ticks: DataFrame) -> DataFrame:
     ordered in its own window partition (at most one row per tick), and all
     three kinds of change come out of one pass over it.
     """
-    spark = ticks.sparkSession
-    rows = ticks.select("tick_id", F.unix_micros("as_of").alias("us")).orderBy("us", "tick_id")
-    listed = rows.limit(MAX_TICK_INSTANTS + 1).collect()
-    if len(listed) > MAX_TICK_INSTANTS:
-        raise ValueError(f"more than {MAX_TICK_INSTANTS} refresh ticks")
-    n = len(listed)
-    indexed = spark.createDataFrame(
-        [(r["tick_id"], r["us"], i + 1) for i, r in enumerate(listed)], "tick_id bigint, us bigint, _i int"
-    ).select("tick_id", F.timestamp_micros("us").alias("as_of"), "_i")
+    indexed = number_ticks(ticks.select("tick_id", "as_of"), "tick_id")
+    n = _bounds(ticks)[0]
     on_board = boards.join(_maybe_broadcast(indexed.select("tick_id", "_i"), n), "tick_id")
     w = Window.partitionBy(*BOARD_GROUP).orderBy("_i")
     shown = ["minutes_to_station", "expected_arrival_local", "towards", "destination_name"]

@@ -16,8 +16,8 @@ from livearrivals.functions.text import redact_credentials
 from livearrivals.sources.folders import write_once
 from livearrivals.sources.topics import kafka_write_options
 
-# Most polls one micro-batch may hold: ids are batch_id * this + position.
-MAX_POLLS_PER_BATCH = 1_000_000
+# Low bits of a message id, for the position in its batch: more than row_number can count.
+POSITION_BITS = 32
 
 
 def raw_messages(polls: DataFrame, batch_id: int) -> DataFrame:
@@ -27,7 +27,7 @@ def raw_messages(polls: DataFrame, batch_id: int) -> DataFrame:
     window is cheap; ids stay unique across batches.
     """
     position = F.row_number().over(Window.orderBy("fetched_at", "line")) - 1
-    msg_id = F.lit(batch_id * MAX_POLLS_PER_BATCH).cast("bigint") + position
+    msg_id = F.lit(batch_id << POSITION_BITS).cast("bigint") + position
     return polls.select(
         msg_id.alias("msg_id"),
         F.lit(0).alias("topic_partition"),

@@ -22,8 +22,6 @@ from livearrivals.sources.folders import committed_children, write_once
 
 log = logging.getLogger(__name__)
 
-# Most purge ticks one micro-batch may carry; each is a table rewrite.
-MAX_PURGES_PER_BATCH = 10_000
 
 def purge_batch(table_root: str, report_root: str, initial: str | None = None):
     """``foreachBatch`` handler: purge the table at each purge tick, in order.
@@ -107,12 +105,9 @@ def purge_one_by_one(table: ArrivalsTable, due: DataFrame) -> DataFrame:
     """Purge tick after tick; a failing tick is reported with NULL counts."""
     spark = due.sparkSession
     ticks = due.select("tick_id", F.unix_micros("as_of").alias("us")).orderBy("us", "tick_id")
-    rows = ticks.limit(MAX_PURGES_PER_BATCH + 1).collect()
-    if len(rows) > MAX_PURGES_PER_BATCH:
-        raise ValueError(f"more than {MAX_PURGES_PER_BATCH} purge ticks in one batch")
     remaining = table.read().count()
     report = []
-    for tick in rows:
+    for tick in ticks.toLocalIterator():
         try:
             table.purge(F.timestamp_micros(F.lit(tick["us"])))
             after = table.read().count()
