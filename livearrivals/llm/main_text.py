@@ -1,10 +1,12 @@
 """Main text of web pages, chosen by the ratios of their tag paths.
 
 Text that belongs together sits under the same path of tags. For each path the
-length and the punctuation of its text nodes are averaged; both series are smoothed
-over the order of the page, fused into one score, and paths whose score is far
-below the best are dropped. Elements that name their own part (navigation,
-footers, adverts, comments, an article) settle it before any ratio.
+length and the punctuation of its blocks are averaged; both series are smoothed
+over the order of the page and fused into one score. The scores tell whether the
+page's body stands in its article and main elements or outside them, and paths
+whose score is far below the best are dropped. Inside the body's article only
+links are judged that way, as lists and tables there are short too. Elements
+that name another part (navigation, footers, adverts, comments) are left out.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,23 +42,49 @@ OTHER_NAMES = frozenset(
     "breadcrumb breadcrumbs footer masthead comment comments disqus reply replies respond related recommended share sharing "
     "social widget search pagination pager complementary contentinfo".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，？！]")
-#: Share of the best path's score below which a path is not content, and the reach of smoothing in text nodes.
+#: Share of the best path's score below which a path is not content, and the reach of smoothing in blocks.
 THRESHOLD, REACH = 0.1, 1.0
+#: Weight of text on the other side of the article's border than the body.
+DOUBT = 0.2
 
 
-def text_nodes(page: str) -> list[tuple[str, str, str, int]]:
-    """(path, part, text, block) per text node; part is "content", "other" or "" where no element names it."""
+class Path(NamedTuple):
+    """Where a block of text stands: its block elements, whether in an article, and whether all of it is links."""
+
+    tags: str
+    article: bool
+    linked: bool
+
+
+def text_blocks(page: str) -> list[tuple[Path, str]]:
+    """(path, text) per block in page order, without named other parts; white space is collapsed."""
+    blocks: dict[int, list[tuple[list[str], str, str]]] = defaultdict(list)
+    for tags, part, text, block in text_nodes(page):
+        if part != "other":
+            blocks[block].append((tags, part, text))
+    found = []
+    for nodes in blocks.values():
+        text = " ".join(html.unescape("".join(text for _, _, text in nodes)).split())
+        if text:
+            tags, part, _ = next(n for n in nodes if n[1] != "space" and not n[2].isspace())
+            linked = all("a" in tags for tags, part, text in nodes if part != "space" and not text.isspace())
+            found.append((Path("/".join(t for t in tags if t not in INLINE), part == "content", linked), text))
+    return found
+
+
+def text_nodes(page: str) -> list[tuple[list[str], str, str, int]]:
+    """(tags, part, text, block) per text node; part is "content", "other", "space" or "" where no element names it."""
     nodes, stack, block, at = [], [], 0, 0
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
-            nodes.append(("/".join(t for t, _ in stack), stack[-1][1] if stack else "", page[at : tag.start()], block))
+            nodes.append(([t for t, _ in stack], stack[-1][1] if stack else "", page[at : tag.start()], block))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
         block += name not in INLINE
         if name == "br":
-            nodes.append(("", "space", " ", block))
+            nodes.append(([], "space", " ", block))
         if tag[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
@@ -73,13 +102,13 @@ def text_nodes(page: str) -> list[tuple[str, str, str, int]]:
                     part = "content"
             stack.append((name, part))
     if at < len(page):
-        nodes.append(("/".join(t for t, _ in stack), stack[-1][1] if stack else "", page[at:], block))
+        nodes.append(([t for t, _ in stack], stack[-1][1] if stack else "", page[at:], block))
     return nodes
 
 
-def path_scores(nodes: list[tuple[str, str]]) -> dict[str, float]:
+def path_scores(nodes: list[tuple[Path, str]]) -> dict[Path, float]:
     """Fused score per path from (path, text) in page order: mean length times mean punctuation, both smoothed."""
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    sums: dict[Path, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for path, text in nodes:
         sums[path] += (len(text), len(PUNCTUATION.findall(text)), 1)
     ratios = np.array([sums[path][:2] / sums[path][2] for path, _ in nodes])
@@ -87,26 +116,29 @@ def path_scores(nodes: list[tuple[str, str]]) -> dict[str, float]:
     kernel = np.exp(-0.5 * (reach / REACH) ** 2)
     weight = np.convolve(np.ones(len(nodes)), kernel)[3:-3]
     length, marks = (np.convolve(series, kernel)[3:-3] / weight for series in ratios.T)
-    totals: dict[str, float] = defaultdict(float)
+    totals: dict[Path, float] = defaultdict(float)
     for (path, _), score in zip(nodes, length * (1 + marks), strict=True):
         totals[path] += float(score) / sums[path][2]
     return dict(totals)
 
 
+def body_paths(blocks: list[tuple[Path, str]]) -> set[Path]:
+    """The paths that hold the page's body."""
+    scores = path_scores(blocks)
+    sides = [0.0, 0.0]
+    for path, _ in blocks:
+        sides[path.article] += scores[path]
+    in_article = sides[True] >= sides[False]
+    scores = {path: score if path.article == in_article else score * DOUBT for path, score in scores.items()}
+    least = THRESHOLD * max(scores.values())
+    return {path for path, score in scores.items() if score >= least or in_article and path.article and not path.linked}
+
+
 def main_text(page: str) -> str:
     """The article of an HTML page: blocks in page order joined by an empty line, white space collapsed."""
-    nodes = text_nodes(page)
-    left = [n for n in nodes if n[1] not in ("other", "space") and not n[2].isspace()]
-    named = any(part == "content" for _, part, _, _ in left)
-    chosen = {path for path, part, _, _ in left if part == "content"}
-    if not named and left:
-        scores = path_scores([(path, text) for path, _, text, _ in left])
-        chosen = {path for path, score in scores.items() if score >= THRESHOLD * max(scores.values())}
-    blocks: dict[int, list[str]] = defaultdict(list)
-    for path, part, text, block in nodes:
-        if part == "space" or part == ("content" if named else "") and path in chosen:
-            blocks[block].append(html.unescape(text))
-    return "\n\n".join(filter(None, (" ".join("".join(texts).split()) for texts in blocks.values())))
+    blocks = text_blocks(page)
+    chosen = body_paths(blocks) if blocks else set()
+    return "\n\n".join(text for path, text in blocks if path in chosen)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
