@@ -6,7 +6,9 @@ over the order of the page and fused into one score. The scores tell whether the
 page's body stands in its article and main elements or outside them, and paths
 whose score is far below the best are dropped. Inside the body's article only
 links are judged that way, as lists and tables there are short too. Elements
-that name another part (navigation, footers, adverts, comments) are left out.
+that name another part (navigation, footers, adverts, comments) are left out. A
+class, id or role says less than a tag: on an article or on an element with most
+of the page's text, its words only lower the score.
 """
 
 from __future__ import annotations
@@ -44,66 +46,82 @@ OTHER_NAMES = frozenset(
 PUNCTUATION = re.compile(r"[.,;:!?…。、，？！]")
 #: Share of the best path's score below which a path is not content, and the reach of smoothing in blocks.
 THRESHOLD, REACH = 0.1, 1.0
-#: Weight of text on the other side of the article's border than the body.
+#: Weight of text on the other side of the article's border than the body, and in an element that seems to name another part.
 DOUBT = 0.2
 
 
 class Path(NamedTuple):
-    """Where a block of text stands: its block elements, whether in an article, and whether all of it is links."""
+    """Where a block of text stands: its block elements, whether in an article, and whether all of it is links.
+
+    ``doubts`` counts the elements around it whose class, id or role names another part.
+    """
 
     tags: str
     article: bool
     linked: bool
+    doubts: int
 
 
 def text_blocks(page: str) -> list[tuple[Path, str]]:
     """(path, text) per block in page order, without named other parts; white space is collapsed."""
-    blocks: dict[int, list[tuple[list[str], str, str]]] = defaultdict(list)
-    for tags, part, text, block in text_nodes(page):
+    blocks: dict[int, list[tuple[list[str], str, str, int]]] = defaultdict(list)
+    for tags, part, text, block, doubts in text_nodes(page):
         if part != "other":
-            blocks[block].append((tags, part, text))
+            blocks[block].append((tags, part, text, doubts))
     found = []
     for nodes in blocks.values():
-        text = " ".join(html.unescape("".join(text for _, _, text in nodes)).split())
+        text = " ".join(html.unescape("".join(text for _, _, text, _ in nodes)).split())
         if text:
-            tags, part, _ = next(n for n in nodes if n[1] != "space" and not n[2].isspace())
-            linked = all("a" in tags for tags, part, text in nodes if part != "space" and not text.isspace())
-            found.append((Path("/".join(t for t in tags if t not in INLINE), part == "content", linked), text))
+            tags, part, _, doubts = next(n for n in nodes if n[1] != "space" and not n[2].isspace())
+            linked = all("a" in n[0] for n in nodes if n[1] != "space" and not n[2].isspace())
+            found.append((Path("/".join(t for t in tags if t not in INLINE), part == "content", linked, doubts), text))
     return found
 
 
-def text_nodes(page: str) -> list[tuple[list[str], str, str, int]]:
-    """(tags, part, text, block) per text node; part is "content", "other", "space" or "" where no element names it."""
-    nodes, stack, block, at = [], [], 0, 0
+def text_nodes(page: str) -> list[tuple[list[str], str, str, int, int]]:
+    """(tags, part, text, block, doubts) per text node; part is "content", "other", "space" or "" where no element names it."""
+    nodes, stack, block, at = [], [("", "", ())], 0, 0
+    articles: list[bool] = []  # of each element whose words name another part: whether its tag says article
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
-            nodes.append(([t for t, _ in stack], stack[-1][1] if stack else "", page[at : tag.start()], block))
+            nodes.append(([t for t, _, _ in stack[1:]], stack[-1][1], page[at : tag.start()], block, stack[-1][2]))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
         block += name not in INLINE
         if name == "br":
-            nodes.append(([], "space", " ", block))
+            nodes.append(([], "space", " ", block, ()))
         if tag[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
             if depth is not None:
                 del stack[depth:]
         elif name not in VOID and not tag[4].endswith("/"):
-            inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
+            inner = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), None)
             if inner is not None and name not in INLINE and stack[inner][0] in ("p", name if name == "li" else "p"):
                 del stack[inner:]  # a paragraph ends where the next block starts, a list item at the next one
-            part = stack[-1][1] if stack else ""
+            _, part, marks = stack[-1]
             words = set(re.split(r"[^a-z0-9]+", " ".join("".join(m.groups("")[1:]) for m in ATTRIBUTE.finditer(tag[4])).lower()))
             if part != "other":
-                if name in OTHER_PARTS or words & OTHER_NAMES and name not in ("html", "body") or name == "header" and part != "content":
+                if name in OTHER_PARTS or name == "header" and part != "content":
                     part = "other"
                 elif name in CONTENT:
                     part = "content"
-            stack.append((name, part))
+                if words & OTHER_NAMES and name not in ("html", "body"):
+                    marks = (*marks, len(articles))
+                    articles.append(name in CONTENT)
+            stack.append((name, part, marks))
     if at < len(page):
-        nodes.append(([t for t, _ in stack], stack[-1][1] if stack else "", page[at:], block))
-    return nodes
+        nodes.append(([t for t, _, _ in stack[1:]], stack[-1][1], page[at:], block, stack[-1][2]))
+    sizes = [0] * len(articles)
+    total = 0
+    for _, part, text, _, marks in nodes:
+        if part not in ("other", "space") and not text.isspace():
+            total += len(text)
+            for mark in marks:
+                sizes[mark] += len(text)
+    left_out = {mark for mark, size in enumerate(sizes) if not articles[mark] and 2 * size <= total}
+    return [(tags, "other" if left_out.intersection(marks) else part, text, block, len(marks)) for tags, part, text, block, marks in nodes]
 
 
 def path_scores(nodes: list[tuple[Path, str]]) -> dict[Path, float]:
@@ -124,14 +142,15 @@ def path_scores(nodes: list[tuple[Path, str]]) -> dict[Path, float]:
 
 def body_paths(blocks: list[tuple[Path, str]]) -> set[Path]:
     """The paths that hold the page's body."""
-    scores = path_scores(blocks)
+    scores = {path: score * DOUBT**path.doubts for path, score in path_scores(blocks).items()}
     sides = [0.0, 0.0]
     for path, _ in blocks:
         sides[path.article] += scores[path]
     in_article = sides[True] >= sides[False]
     scores = {path: score if path.article == in_article else score * DOUBT for path, score in scores.items()}
-    least = THRESHOLD * max(scores.values())
-    return {path for path, score in scores.items() if score >= least or in_article and path.article and not path.linked}
+    best = max(scores, key=scores.__getitem__)
+    return {path for path, score in scores.items()
+            if score >= THRESHOLD * scores[best] or in_article and path.article and not path.linked and path.doubts <= best.doubts}
 
 
 def main_text(page: str) -> str:
