@@ -14,7 +14,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livearrivals.llm.columns import id_and_text, map_batches, utf8
@@ -94,11 +94,16 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
     return full.join(first, ["h1", "h2"]).where("doc_id > low").select("doc_id", "h1")
 
 
+def text_key() -> Column:
+    """Two hashes that tell whole texts apart."""
+    return F.struct(F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
+
+
 def later_copies(docs: DataFrame) -> DataFrame:
-    """Ids of the rows whose whole text a row with a smaller id has too."""
-    keys = docs.select("doc_id", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"))
-    first = keys.groupBy("k1", "k2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return keys.join(first, ["k1", "k2"]).where("doc_id > low").select("doc_id").distinct()
+    """(doc_id, copies): keys of the texts under an id that a row with a smaller id has too."""
+    keys = docs.select("doc_id", text_key().alias("key"))
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return keys.join(first, "key").where("doc_id > low").groupBy("doc_id").agg(F.collect_set("key").alias("copies"))
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,17 +116,19 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
     count as later than all others. An empty table gives no rows.
     """
     docs = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    docs = docs.join(later_copies(docs).withColumn("copied", F.lit(True)), "doc_id", "left")
-    repeats = repeated_windows(docs.where("copied is null").drop("copied"), window_words).groupBy("doc_id").agg(F.collect_set("h1").alias("repeats"))
+    # Rows may share an id, so its copies are told by their text; joined on the id alone, texts are dealt out once.
+    copied = F.coalesce(F.array_contains("copies", text_key()), F.lit(False))
+    docs = docs.join(later_copies(docs), "doc_id", "left").select("doc_id", "text", copied.alias("copied"))
+    repeats = repeated_windows(docs.where("not copied").drop("copied"), window_words).groupBy("doc_id").agg(F.collect_set("h1").alias("repeats"))
 
     windows = _Windows(window_words)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, kept = [], []
-        for text, copied, repeats in zip(utf8(batch["text"]), batch["copied"], batch["repeats"], strict=True):
+        for text, copied, repeats in zip(utf8(batch["text"]), batch["copied"].to_pylist(), batch["repeats"], strict=True):
             words = text.split()
             counts.append(len(words))
-            if copied.is_valid and len(words) >= window_words:
+            if copied and len(words) >= window_words:
                 kept.append(b"")
                 continue
             if not repeats.is_valid or len(words) < window_words:

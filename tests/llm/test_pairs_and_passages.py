@@ -93,6 +93,13 @@ def test_passages_of_rows_without_an_id_come_last(spark):
     assert {r["doc_id"]: r["kept"] for r in found} == {None: "", 4: text}
 
 
+def test_only_the_copies_among_rows_of_one_id_are_emptied(spark):
+    text, other, third = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(4, text), (None, text), (None, other), (5, text), (5, third), (6, third), (7, "tail " + third)]
+    found = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 9, r["kept"]) for r in found) == [(4, text), (5, ""), (5, third), (6, ""), (7, "tail"), (9, ""), (9, other)]
+
+
 def test_top_products_equal_brute_force_with_ties_and_odd_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, draw.normal(size=20).round(1).tolist()) for i in range(400)]
