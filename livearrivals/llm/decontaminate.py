@@ -2,8 +2,9 @@
 
 The test items form an inverted index: per word, the items that hold it with
 their BM25 weights, grouped in blocks of items with the largest weight of each
-block. Every passage of every document is a query. Block-max bounds decide which
-blocks of items can still reach the threshold; only those are scored in full.
+block. Long items are indexed as overlapping pieces, each short enough to lie
+whole in a passage. Every passage of every document is a query. Block-max bounds
+decide which blocks can still reach the threshold; only those are scored in full.
 Each retrieved item is then compared with the whole document: both its question
 and its answer must recur there.
 """
@@ -23,9 +24,9 @@ from livearrivals.llm.columns import map_batches, plain_words, utf8
 from livearrivals.sources.tables import read_table
 
 K1, B = 1.2, 0.75
-ITEMS_PER_BLOCK = 4
-#: Items indexed at once; more items take further passes over the documents.
-ITEMS_PER_INDEX = 2_000
+PIECES_PER_BLOCK = 4
+#: Pieces of items indexed at once, about; more take further passes over the documents.
+PIECES_PER_INDEX = 2_000
 
 
 def shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
@@ -34,25 +35,35 @@ def shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(size)), strict=False)) if size else set()
 
 
+def pieces(words: list[bytes], size: int) -> list[list[bytes]]:
+    """``words`` in pieces of ``size`` that overlap by half or more; the last one ends with them."""
+    last = max(0, len(words) - size)
+    return [words[at : at + size] for at in (*range(0, last, max(1, size // 2)), last)]
+
+
 #: What is said of each item that a document holds.
 HELD = "array<struct<item_id:bigint,score:double,question_overlap:double,answer_overlap:double>>"
 
 
 class ItemIndex:
-    """Inverted index of test items, with weights divided by the score of the item for itself."""
+    """Inverted index of the pieces of test items, with weights divided by the score of the piece for itself."""
 
     def __init__(self, items: list[tuple[int, str, str]], passage_words: int, shingle_words: int):
         self.items = []
-        texts = []
+        texts, owners = [], []
+        held_by: Counter[bytes] = Counter()
         for item_id, question, answer in items:
             parts = [plain_words((x or "").encode()) for x in (question, answer)]
             words = parts[0] + parts[1]
             if not words:
                 continue
             self.items.append((item_id, [shingles(p, shingle_words) for p in parts]))
-            texts.append(words[: passage_words // 2])
-        n, mean = len(texts), sum(map(len, texts)) / max(1, len(texts))
-        held_by = Counter(w for words in texts for w in set(words))
+            held_by.update(set(words))
+            cut = pieces(words, passage_words // 2)
+            owners += [len(self.items) - 1] * len(cut)
+            texts += cut
+        self.owners = np.array(owners, np.int64)
+        n, mean = len(self.items), sum(map(len, texts)) / max(1, len(texts))
         postings: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for i, words in enumerate(texts):
             length = K1 * (1 - B + B * len(words) / mean)
@@ -63,9 +74,9 @@ class ItemIndex:
                 postings[w].append((i, x / total))
         self.number = {w: k for k, w in enumerate(postings)}
         self.postings = [(np.array([i for i, _ in p]), np.array([x for _, x in p])) for p in postings.values()]
-        self.block_max = np.zeros((len(postings) + 1, -(-n // ITEMS_PER_BLOCK)), np.float32)
+        self.block_max = np.zeros((len(postings) + 1, -(-len(texts) // PIECES_PER_BLOCK)), np.float32)
         for k, (at, weights) in enumerate(self.postings):
-            np.maximum.at(self.block_max[k], at // ITEMS_PER_BLOCK, weights)
+            np.maximum.at(self.block_max[k], at // PIECES_PER_BLOCK, weights)
 
     def retrieve(self, words: list[bytes], passage_words: int, threshold: float) -> dict[int, float]:
         """Best passage score of each item that reaches ``threshold`` in some passage; passages overlap by half."""
@@ -85,12 +96,13 @@ class ItemIndex:
             blocks = bounds.sum(axis=0) >= threshold - 1e-4
             if not blocks.any():
                 continue
-            scores = np.zeros(len(self.items))
+            scores = np.zeros(len(self.owners))
             for k in inside[bounds[:, blocks].max(axis=1) > 0].tolist():
                 held, weights = self.postings[k]
                 scores[held] += weights
-            for i in np.flatnonzero((scores >= threshold - 1e-9) & blocks[np.arange(len(scores)) // ITEMS_PER_BLOCK]).tolist():
-                best[i] = max(best.get(i, 0.0), float(scores[i]))
+            for i in np.flatnonzero((scores >= threshold - 1e-9) & blocks[np.arange(len(scores)) // PIECES_PER_BLOCK]).tolist():
+                item = int(self.owners[i])
+                best[item] = max(best.get(item, 0.0), float(scores[i]))
         return best
 
     def held(self, words: list[bytes], passage_words: int, threshold: float, overlap: float) -> list[dict[str, float]]:
@@ -116,15 +128,17 @@ def find_items(docs: DataFrame, items: DataFrame, passage_words: int = 128, thre
 
     ``items`` has item_id, question and answer; held lists item_id, score,
     question_overlap and answer_overlap. A passage's score is the share of an item's
-    BM25 weight that its words cover; of items longer than half a passage, the first
-    half passage is indexed. Both overlaps are the share of the part's word shingles
+    BM25 weight that its words cover; of items longer than half a passage, it is the
+    best share of any of their pieces. Both overlaps are the share of the part's word shingles
     that the document holds and must reach ``overlap``; an empty part is held by every
     document. Items without words, and null or empty texts, match nothing.
     """
     columns = docs.columns
     docs = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), docs[text_col].cast("string").alias("text"),
                        F.array().cast(HELD).alias("held"))
-    n = max(1, -(-items.count() // ITEMS_PER_INDEX))
+    n_words = F.size(F.split(F.concat_ws(" ", "question", "answer"), r"[\s\p{Punct}]+"))
+    n_pieces = items.agg(F.sum(F.greatest(F.lit(1), F.ceil(n_words / max(1, passage_words // 4)) - 1))).first()[0] or 0
+    n = max(1, -(-n_pieces // PIECES_PER_INDEX))
     shard = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(n))
     for k in range(n):
         rows = items.where(shard == k).select("item_id", "question", "answer").distinct().orderBy("item_id", "question", "answer").collect()
