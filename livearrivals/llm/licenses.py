@@ -4,13 +4,14 @@ Hashes of word pairs are thinned by winnowing: of every few neighbouring hashes
 smallest is kept, so any shared run of five words shares a kept hash. The hashes
 kept of the notices form an inverted index. A document's kept hashes look up which
 notice could stand where; there, a banded alignment of the two word sequences
-measures how much of the notice is present, and from where to where.
+measures how much of the notice is present, and from where to where. Words that
+tell one license from its relatives (versions, Lesser, NC and the like) must agree.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,46 @@ NOTICES = {
            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
            "persons to whom the Software is furnished to do so, subject to the following conditions",
 }
+#: GNU licenses: name, and the versions with the dates in the titles of their full texts.
+GNU = {
+    "GPL": ("GNU General Public License", {"2": "June 1991", "3": "29 June 2007"}),
+    "LGPL": ("GNU Lesser General Public License", {"2.1": "February 1999", "3": "29 June 2007"}),
+    "AGPL": ("GNU Affero General Public License", {"3": "19 November 2007"}),
+}
+for _short, (_name, _versions) in GNU.items():
+    for _version, _date in _versions.items():
+        _id = f"{_short}-{_version}" + ("" if "." in _version else ".0")
+        NOTICES |= {
+            f"{_id} short": f"This work is licensed under the {_name}, version {_version}.",
+            f"{_id} header": f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} as "
+                             f"published by the Free Software Foundation, either version {_version} of the License, or (at your option) "
+                             "any later version.",
+            f"{_id} title": f"{_name} Version {_version}, {_date} Copyright (C)",
+        }
+for _short, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                      "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version, _scope in {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        NOTICES |= {
+            f"CC-{_short}-{_version}": f"Licensed under CC {_short} {_version}.",
+            f"CC-{_short}-{_version} long": f"This work is licensed under a Creative Commons {_name} {_version} {_scope} License",
+        }
+NOTICES |= {
+    "Apache-2.0 title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "BSD-3-Clause short": "Licensed under the BSD 3-Clause License.",
+    "BSD-2-Clause short": "Licensed under the BSD 2-Clause License.",
+    "CC0-1.0 short": "Licensed under CC0 1.0.",
+    "CC0-1.0": "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this "
+               "software to the public domain worldwide.",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0 short": "Licensed under the Mozilla Public License, version 2.0.",
+    "MPL-2.0 title": "Mozilla Public License Version 2.0 1. Definitions",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+#: Words that only some relatives of a license have, in one spelling.
+VARIANTS = {b"lesser": b"lesser", b"library": b"library", b"affero": b"affero", b"nc": b"nc", b"noncommercial": b"nc", b"commercial": b"nc",
+            b"nd": b"nd", b"noderivatives": b"nd", b"noderivs": b"nd", b"derivatives": b"nd", b"derivs": b"nd", b"sa": b"sa",
+            b"sharealike": b"sa", b"alike": b"sa"}
 #: Lower-case ASCII letters, with punctuation and control characters as spaces; lengths don't change.
 PLAIN = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
 WORD = re.compile(rb"[^ ]+")
@@ -84,12 +125,21 @@ def align(notice: list[bytes], words: list[bytes], offset: int) -> tuple[int, in
     return best
 
 
+def same_license(notice: list[bytes], words: list[bytes]) -> bool:
+    """Whether ``words`` have the variant words of the notice and no others, and its numbers in order."""
+    if [VARIANTS[w] for w in notice if w in VARIANTS] != [VARIANTS[w] for w in words if w in VARIANTS]:
+        return False
+    numbers = filter(bytes.isdigit, words)
+    return all(w in numbers for w in notice if w.isdigit())
+
+
 class NoticeIndex:
     """Inverted index from kept word-pair hashes to notices and positions in them."""
 
     def __init__(self, notices: dict[str, str]):
         self.names = list(notices)
         self.words = [text.encode().translate(PLAIN).split() for text in notices.values()]
+        self.counts = [Counter(words) for words in self.words]
         self.hashes, self.powers = WordHashes(), Powers(BASES[0])
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for n, words in enumerate(self.words):
@@ -101,6 +151,11 @@ class NoticeIndex:
     def grams(self, words: list[bytes]) -> np.ndarray:
         return window_hashes(self.hashes.of(words), GRAM, self.powers)
 
+    def possible(self, n: int, words: list[bytes], offset: int, coverage: float) -> bool:
+        """Whether the words that an alignment would read hold enough of the notice's words, in any order."""
+        near = set(words[max(0, offset - BAND) : max(0, offset + len(self.words[n]) + BAND)])
+        return sum(self.counts[n][w] for w in near & self.counts[n].keys()) >= coverage * len(self.words[n])
+
     def find(self, text: bytes, coverage: float) -> list[tuple[str, float, int, int]]:
         """(notice, coverage, start, stop) of the best notice at each place, in bytes."""
         plain = text.translate(PLAIN)
@@ -114,8 +169,10 @@ class NoticeIndex:
                 if (n, (at - place) // BAND) in tried:
                     continue
                 tried.add((n, (at - place) // BAND))
+                if not self.possible(n, words, at - place, coverage):
+                    continue
                 score, matched, first, end = align(self.words[n], words, at - place)
-                if matched >= coverage * len(self.words[n]):
+                if matched >= coverage * len(self.words[n]) and same_license(self.words[n], words[first:end]):
                     found.append((score, matched / len(self.words[n]), n, first, end))
         if not found:
             return []
@@ -134,7 +191,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, cove
     """(doc_id, notice, coverage, start, stop) for each place of a text that holds a notice.
 
     ``coverage`` is the least share of a notice's words, in order, that must be
-    there. start and stop count characters of the text. Where notices overlap, the
+    there; version numbers and words such as Lesser or NC must all agree. start and stop count characters of the text. Where notices overlap, the
     one that matches most words is reported. Null and empty texts have none;
     repeated rows each give their rows.
     """
