@@ -105,6 +105,7 @@ def align(notice: list[bytes], words: list[bytes], offset: int) -> tuple[int, in
 
     ``offset`` is where the notice would start in ``words``. A match adds 2, a word
     skipped or replaced costs 1; ``words`` is read within BAND words of the diagonal.
+    Of equal alignments, the one that starts nearest to ``offset`` is the best.
     """
     none = (0, 0, 0, 0)
     above: dict[int, tuple[int, int, int, int]] = {}
@@ -120,7 +121,8 @@ def align(notice: list[bytes], words: list[bytes], offset: int) -> tuple[int, in
                     cell = (other[0] - 1, *other[1:])
             if cell[0] > 0:
                 row[j] = cell
-                best = max(best, cell if same else none)
+                if same and (*cell[:2], -abs(cell[2] - offset)) > (*best[:2], -abs(best[2] - offset)):
+                    best = cell
         above = row
     return best
 
@@ -166,9 +168,9 @@ class NoticeIndex:
         tried, found = set(), []
         for at in hits.tolist():
             for n, place in self.places[int(grams[at])]:
-                if (n, (at - place) // BAND) in tried:
+                if (n, at - place) in tried:
                     continue
-                tried.add((n, (at - place) // BAND))
+                tried.add((n, at - place))
                 if not self.possible(n, words, at - place, coverage):
                     continue
                 score, matched, first, end = align(self.words[n], words, at - place)
