@@ -7,8 +7,11 @@ splitting UTF-8 bytes on white space gives exactly these runs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,3 +56,53 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder, cutting its lineage."""
     ensure_checkpoint_dir(spark)
     return df.checkpoint()
+
+
+class Shared:
+    """An object sent once to each Python worker, which need not have this package installed.
+
+    Spark names the class of a broadcast object by its module; here the object
+    travels as bytes that hold its class too.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self.sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Any:
+        held = self.sent.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["pickled"])
+        return held["value"]
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices start, start + 1, ... of each run, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self)
+        return n
+
+
+def zipped(data: bytes) -> bytes:
+    """Compressed bytes after their length."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd").compress(data, asbytes=True)
+
+
+def unzipped(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers under 2**32 as compressed bytes, high and low bytes apart."""
+    return zipped(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(unzipped(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livearrivals.llm.columns import map_batches, plain_words, utf8
+from livearrivals.llm.columns import Shared, map_batches, plain_words, utf8
 from livearrivals.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -142,7 +142,7 @@ def find_items(docs: DataFrame, items: DataFrame, passage_words: int = 128, thre
     shard = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(n))
     for k in range(n):
         rows = items.where(shard == k).select("item_id", "question", "answer").distinct().orderBy("item_id", "question", "answer").collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], passage_words, shingle_words))
+        index = Shared(docs.sparkSession, ItemIndex([tuple(r) for r in rows], passage_words, shingle_words))
 
         def work(batch: pa.RecordBatch, index=index) -> pa.RecordBatch:
             found = [before + index.value.held(plain_words(text), passage_words, threshold, overlap)

@@ -15,7 +15,9 @@ import numpy as np
 
 from livearrivals.llm.columns import plain_words
 
-WINDOW, STEP = 32, 24
+WINDOW = 32
+#: Words from one window to the next, in training and in scoring.
+TRAINING_STEP, STEP = 24, 8
 HIDDEN, WIDTH = 8, 16
 WINDOWS_AT_ONCE = 4096
 SLICE_BYTES = 8_000_000
@@ -55,15 +57,15 @@ class Words:
         at = np.repeat(begin - self.starts, self.held) + np.arange(self.held.sum())
         self.codes = sum((joined[k : len(joined) - CHARACTERS + k] << np.uint64(8 * k) for k in range(CHARACTERS)), np.uint64(0))[at]
 
-    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all overlapping windows, one column each, and the first window of each text.
+    def windows(self, texts: list[np.ndarray], step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of the overlapping windows, one column each, and the first window of each text.
 
         The last window of a text ends with it. A short text is filled up with ``count``.
         """
         lengths = np.array([len(t) for t in texts], np.int64)
-        held = np.maximum(-(-(lengths - WINDOW) // STEP), 0) + 1
+        held = np.maximum(-(-(lengths - WINDOW) // step), 0) + 1
         first = np.concatenate(([0], np.cumsum(held)))[:-1]
-        place = (np.arange(held.sum()) - np.repeat(first, held)) * STEP
+        place = (np.arange(held.sum()) - np.repeat(first, held)) * step
         place = np.minimum(place, np.repeat(np.maximum(lengths - WINDOW, 0), held))
         begin = np.concatenate(([0], np.cumsum(lengths)))[:-1]
         words = np.concatenate([*texts, np.zeros(WINDOW, np.int32)])
@@ -201,7 +203,7 @@ class GatedNetwork:
         for done in range(1, steps + 1):
             chosen = order[(done - 1) * texts_at_once : done * texts_at_once]
             words = Words([texts[i] for i in chosen])
-            at, first = words.windows(words.texts)
+            at, first = words.windows(words.texts, TRAINING_STEP)
             at[draw.random(at.shape) < HIDDEN_WORDS] = words.count
             grad = self.gradients(words, at, first, labels[chosen], weights[chosen] / len(chosen))
             pace = rate * (1 - 0.9 * done / steps)
@@ -225,7 +227,7 @@ class GatedNetwork:
     def _score(self, texts: list[bytes]) -> np.ndarray:
         words = Words(texts)
         projected = self.projected(self.inputs(words))
-        at, first = words.windows(words.texts)
+        at, first = words.windows(words.texts, STEP)
         logits = np.concatenate([self.run(projected, at[:, i : i + WINDOWS_AT_ONCE])[0] for i in range(0, at.shape[1], WINDOWS_AT_ONCE)])
         empty = np.array([len(t) == 0 for t in words.texts])
         return np.where(empty, 0.0, sigmoid(np.maximum.reduceat(logits, first).astype(np.float64)))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from livearrivals.llm.columns import id_and_text, map_batches, utf8
+from livearrivals.llm.columns import Shared, id_and_text, map_batches, utf8
 from livearrivals.sources.tables import read_table
 
 #: Where words, numbers, punctuation and white space part before byte pairs are merged.
@@ -97,7 +97,7 @@ def section_tokens(docs: DataFrame, ranks: str, mark: str = "\n", rule: Rule = "
     end with ``mark``; start_char counts code points. An empty or null text is one
     section without tokens. Repeated rows each give their sections.
     """
-    vocabulary, end_mark = docs.sparkSession.sparkContext.broadcast(RankFile(ranks)), mark.encode()
+    vocabulary, end_mark = Shared(docs.sparkSession, RankFile(ranks)), mark.encode()
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found: list[list[np.ndarray]] = [[] for _ in range(5)]

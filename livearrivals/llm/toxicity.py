@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from livearrivals.llm.columns import map_batches, utf8
+from livearrivals.llm.columns import Shared, map_batches, utf8
 from livearrivals.llm.recurrent import GatedNetwork
 from livearrivals.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def score(docs: DataFrame, model: GatedNetwork | float, text_col: str = "text")
     All overlapping windows of the whole text are scored and the highest counts.
     Texts that are null, empty or without words score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = np.full(batch.num_rows, shared.value) if isinstance(shared.value, float) else shared.value.score(utf8(batch["text"]))

@@ -2,9 +2,10 @@
 
 A corpus repeats its words: encoding each distinct word once saves most of the
 work. Documents are packed into blocks that hold, per document, the positions of
-its words in the block's own word list. The word lists of all blocks make the
-table of distinct words; its token ids go back to the blocks, where every
-position takes the ids of its word. Tokens never cross white space in the
+its words in the block's own word list. Each list parts by a hash of the words, so that
+all blocks' uses of a word meet in one task, which encodes it once. The token ids go
+back to the blocks in the order of the list, where every position takes the ids of
+its word. Tokens never cross white space in the
 vocabularies this is for, which makes the result that of encoding whole texts.
 """
 
@@ -18,23 +19,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from livearrivals.llm.columns import id_and_text, map_batches, utf8
+from livearrivals.llm.columns import Numbers, Shared, id_and_text, map_batches, packed, ragged, unpacked, unzipped, utf8, zipped
 from livearrivals.sources.tables import read_table
 
 #: Bytes of text after which a block is closed.
 BLOCK_BYTES = 32_000_000
 #: Rows whose pieces are joined at once; Arrow's short strings hold 2 GB together.
 ROWS_AT_ONCE = 256
-WORDS_AT_ONCE = 10_000
+#: Parts of the table of distinct words for each shuffle partition, so that partitions come out even.
+PARTS_PER_PARTITION = 4
 BLOCK = pa.schema({"block": pa.int64(), "ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
-                   "positions": pa.binary(), "words": pa.binary()})
-WORDS = pa.schema({"block": pa.int64(), "numbers": pa.binary(), "sizes": pa.binary(), "tokens": pa.binary()})
+                   "positions": pa.binary(), "words": pa.list_(pa.binary())})
+WORDS = pa.schema({"block": pa.int64(), "part": pa.int32(), "sizes": pa.binary(), "tokens": pa.binary()})
 ENCODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.list_(pa.int32())})
 
 
@@ -72,47 +73,28 @@ class TokenizerFile:
         return pa.concat_arrays(done)
 
 
-class _Numbers(dict):
-    """Numbers the words of a block in the order in which they first occur."""
+def pack_blocks(docs: DataFrame, parts: int) -> DataFrame:
+    """Documents as blocks of word positions, each with its word list in ``parts`` parts; named by their content."""
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        return n
-
-
-def zipped(data: bytes) -> bytes:
-    """Compressed bytes after their length."""
-    return len(data).to_bytes(8, "little") + pa.Codec("zstd").compress(data, asbytes=True)
-
-
-def unzipped(data: bytes) -> bytes:
-    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
-
-
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers under 2**32 as compressed bytes, high and low bytes apart."""
-    return zipped(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(unzipped(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
-
-def pack_blocks(docs: DataFrame) -> DataFrame:
-    """Documents as blocks of word positions, each with its word list; named by their content."""
-
-    def block(ids: list[int | None], found: list[np.ndarray], numbers: _Numbers) -> pa.RecordBatch:
-        positions = packed(np.concatenate(found))
+    def block(ids: list[int | None], found: list[np.ndarray], numbers: Numbers) -> pa.RecordBatch:
+        words = list(numbers)
+        part = np.fromiter((xxhash.xxh32_intdigest(word) % parts for word in words), np.int64, len(words))
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        ends = np.cumsum(np.bincount(part, minlength=parts)).tolist()
+        words = [words[i] for i in order.tolist()]
+        lists = [zipped(b" ".join(words[a:b])) if a < b else None for a, b in zip([0, *ends], ends, strict=False)]
+        positions = packed(place[np.concatenate(found)])
         lengths = [len(x) for x in found]
         digest = xxhash.xxh64(positions)
-        for part in (repr(ids).encode(), repr(lengths).encode(), *numbers):
+        for part in (repr(ids).encode(), repr(lengths).encode(), *filter(None, lists)):
             digest.update(part)
-        row = {"block": digest.intdigest() - (1 << 63), "ids": ids, "lengths": lengths, "positions": positions,
-               "words": zipped(b" ".join(numbers))}
+        row = {"block": digest.intdigest() - (1 << 63), "ids": ids, "lengths": lengths, "positions": positions, "words": lists}
         return pa.RecordBatch.from_pylist([row], BLOCK)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, found, numbers, size = [], [], _Numbers(), 0
+        ids, found, numbers, size = [], [], Numbers(), 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
                 words = text.split()
@@ -121,55 +103,40 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
                 size += len(text)
                 if size > BLOCK_BYTES:
                     yield block(ids, found, numbers)
-                    ids, found, numbers, size = [], [], _Numbers(), 0
+                    ids, found, numbers, size = [], [], Numbers(), 0
         if ids:
             yield block(ids, found, numbers)
 
-    return docs.mapInArrow(work, "block long, ids array<long>, lengths array<long>, positions binary, words binary")
+    return docs.mapInArrow(work, "block long, ids array<long>, lengths array<long>, positions binary, words array<binary>")
 
 
-def encode_words(words: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Token ids for the table of distinct words, (word, places), packed by the block they go back to.
+def encode_words(lists: DataFrame, vocabulary: Shared) -> DataFrame:
+    """Token ids for the word lists (block, part, words) in their order; a task has all lists of a part and encodes a word once."""
 
-    places lists the blocks that hold a word, each with the word's number there.
-    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, list[int]] = {}
+        for batch in batches:
+            for block, part, held in zip(batch["block"].to_pylist(), batch["part"].to_pylist(), batch["words"], strict=True):
+                words = unzipped(held.as_py()).split()
+                new = [word for word in words if word not in known]
+                encoded = vocabulary.value.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
+                known.update((word, e.ids) for word, e in zip(new, encoded, strict=True))
+                ids = [known[word] for word in words]
+                row = {"block": block, "part": part, "sizes": packed(np.array([len(x) for x in ids])), "tokens": packed(np.array([i for x in ids for i in x], np.int64))}
+                yield pa.RecordBatch.from_pylist([row], WORDS)
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [word.decode() for word in utf8(batch["word"])]
-        ids = [e.ids for e in vocabulary.value.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in ids], np.int64)
-        tokens, starts = np.array([i for x in ids for i in x], np.int64), np.cumsum(sizes) - sizes
-        places = batch["places"].flatten()
-        word = np.repeat(np.arange(len(ids)), pc.list_value_length(batch["places"]).to_numpy())
-        block, number = places.field("block").to_numpy(), places.field("number").to_numpy()
-        order = np.lexsort((number, block))
-        rows = []
-        for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
-            mine = word[part]
-            rows.append({"block": int(block[part[0]]), "numbers": packed(np.diff(number[part], prepend=0)), "sizes": packed(sizes[mine]),
-                         "tokens": packed(tokens[ragged(starts[mine], sizes[mine])])})
-        return pa.RecordBatch.from_pylist(rows, WORDS)
-
-    return map_batches(words, work, "block long, numbers binary, sizes binary, tokens binary")
-
-
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices start, start + 1, ... of each run, one run after the other."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+    return lists.mapInArrow(work, "block long, part int, sizes binary, tokens binary")
 
 
 def fill_block(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """(doc_id, tokens) of the documents of one block, from the token ids of its words."""
-    parts = [[unpacked(x.as_py()).astype(np.int64) for x in words[c]] for c in ("numbers", "sizes", "tokens")]
-    none = np.zeros(0, np.int64)
-    number, size, tokens = (np.concatenate([none, *x]) for x in ([np.cumsum(x) for x in parts[0]], *parts[1:]))
-    sizes, starts = np.full(number.max(initial=-1) + 1, -1), np.zeros(number.max(initial=-1) + 1, np.int64)
-    sizes[number], starts[number] = size, np.cumsum(size) - size
+    words, none = words.sort_by("part"), np.zeros(0, np.int64)
+    sizes, tokens = (np.concatenate([none, *(unpacked(x.as_py()).astype(np.int64) for x in words[c])]) for c in ("sizes", "tokens"))
+    starts = np.cumsum(sizes) - sizes
     done = [ENCODED.empty_table()]
     for row in blocks.to_batches(max_chunksize=1):
         word = unpacked(row["positions"][0].as_py())
-        if len(word) and (word.max() >= len(sizes) or (sizes < 0).any()):
+        if len(word) and word.max() >= len(sizes):
             raise RuntimeError("a block lacks words of its own list: the documents changed between two reads")
         ends = np.concatenate(([0], np.cumsum(sizes[word])))[np.concatenate(([0], np.cumsum(row["lengths"].flatten().to_numpy())))]
         ids = pa.array(tokens[ragged(starts[word], sizes[word])], pa.int32())
@@ -187,22 +154,20 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     does. Null and empty texts have no tokens; repeated rows each give a row.
     ``docs`` must read alike each time (a table or a checkpoint).
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer))
-    blocks = pack_blocks(id_and_text(docs, id_col, text_col)).repartition("block")
+    vocabulary = Shared(docs.sparkSession, TokenizerFile(tokenizer))
+    parts = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = pack_blocks(id_and_text(docs, id_col, text_col), parts).repartition("block")
 
     def word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch["block"].to_pylist(), batch["words"], strict=True):
-                words = pa.array(unzipped(words.as_py()).split(), pa.binary())
-                numbers = np.arange(len(words), dtype=np.int32)
-                for at in range(0, len(words), WORDS_AT_ONCE):
-                    part = words.slice(at, WORDS_AT_ONCE)
-                    yield pa.record_batch({"word": part, "block": np.full(len(part), block), "number": numbers[at : at + WORDS_AT_ONCE]})
+            for block, lists in zip(batch["block"].to_pylist(), batch["words"], strict=True):
+                held = [(part, words) for part, words in enumerate(lists.as_py()) if words]
+                yield pa.record_batch({"block": pa.array([block] * len(held), pa.int64()), "part": pa.array([part for part, _ in held], pa.int32()),
+                                       "words": pa.array([words for _, words in held], pa.binary())})
 
     # A function over whole rows keeps the shuffled blocks one shared exchange.
-    words = blocks.mapInArrow(word_lists, "word binary, block long, number int")
-    distinct = words.groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("places"))
-    encoded = encode_words(distinct, vocabulary)
+    lists = blocks.mapInArrow(word_lists, "block long, part int, words binary")
+    encoded = encode_words(lists.repartition("part"), vocabulary)
 
     def fill(block: pa.Table, tokens: pa.Table) -> pa.Table:
         done = fill_block(block, tokens)
@@ -221,7 +186,7 @@ def decode(encoded: DataFrame, tokenizer: str, tokens_col: str = "tokens") -> Da
     The table of pieces has one row per vocabulary entry, so each task holds it and
     looks ids up in it. No ids give the empty text, a null list too.
     """
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer))
+    vocabulary = Shared(encoded.sparkSession, TokenizerFile(tokenizer))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"row": batch["row"], "decoded": vocabulary.value.texts(batch["tokens"])})
