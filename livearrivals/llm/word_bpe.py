@@ -36,7 +36,6 @@ PARTS_PER_PARTITION = 4
 BLOCK = pa.schema({"block": pa.int64(), "ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
                    "positions": pa.binary(), "words": pa.list_(pa.binary())})
 WORDS = pa.schema({"block": pa.int64(), "part": pa.int32(), "sizes": pa.binary(), "tokens": pa.binary()})
-ENCODED = pa.schema({"doc_id": pa.int64(), "tokens": pa.list_(pa.int32())})
 
 
 class TokenizerFile:
@@ -114,34 +113,37 @@ def encode_words(lists: DataFrame, vocabulary: Shared) -> DataFrame:
     """Token ids for the word lists (block, part, words) in their order; a task has all lists of a part and encodes a word once."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}
         for batch in batches:
             for block, part, held in zip(batch["block"].to_pylist(), batch["part"].to_pylist(), batch["words"], strict=True):
                 words = unzipped(held.as_py()).split()
                 new = [word for word in words if word not in known]
                 encoded = vocabulary.value.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-                known.update((word, e.ids) for word, e in zip(new, encoded, strict=True))
+                known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(new, encoded, strict=True))
                 ids = [known[word] for word in words]
-                row = {"block": block, "part": part, "sizes": packed(np.array([len(x) for x in ids])), "tokens": packed(np.array([i for x in ids for i in x], np.int64))}
+                row = {"block": block, "part": part, "sizes": packed(np.array([len(x) // 4 for x in ids])), "tokens": packed(np.frombuffer(b"".join(ids), np.uint32))}
                 yield pa.RecordBatch.from_pylist([row], WORDS)
 
     return lists.mapInArrow(work, "block long, part int, sizes binary, tokens binary")
 
 
-def fill_block(blocks: pa.Table, words: pa.Table) -> pa.Table:
-    """(doc_id, tokens) of the documents of one block, from the token ids of its words."""
-    words, none = words.sort_by("part"), np.zeros(0, np.int64)
-    sizes, tokens = (np.concatenate([none, *(unpacked(x.as_py()).astype(np.int64) for x in words[c])]) for c in ("sizes", "tokens"))
+def fill_block(blocks: pa.Table, words: pa.Table) -> Iterator[pa.Table]:
+    """(doc_id, tokens) of the documents of one block, some at a time, from the token ids of its words."""
+    words, none = words.sort_by("part"), np.zeros(0, np.uint32)
+    sizes, tokens = (np.concatenate([none, *(unpacked(x.as_py()) for x in words[c])]) for c in ("sizes", "tokens"))
+    sizes = sizes.astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    done = [ENCODED.empty_table()]
     for row in blocks.to_batches(max_chunksize=1):
-        word = unpacked(row["positions"][0].as_py())
-        if len(word) and word.max() >= len(sizes):
+        positions, docs = unpacked(row["positions"][0].as_py()), row["ids"].flatten()
+        if len(positions) and positions.max() >= len(sizes):
             raise RuntimeError("a block lacks words of its own list: the documents changed between two reads")
-        ends = np.concatenate(([0], np.cumsum(sizes[word])))[np.concatenate(([0], np.cumsum(row["lengths"].flatten().to_numpy())))]
-        ids = pa.array(tokens[ragged(starts[word], sizes[word])], pa.int32())
-        done.append(pa.table({"doc_id": row["ids"].flatten(), "tokens": pa.ListArray.from_arrays(ends.astype(np.int32), ids)}))
-    return pa.concat_tables(done)
+        ends = np.concatenate(([0], np.cumsum(row["lengths"].flatten().to_numpy())))
+        for at in range(0, len(docs), ROWS_AT_ONCE):
+            to = min(at + ROWS_AT_ONCE, len(docs))
+            word = positions[ends[at] : ends[to]]
+            bounds = np.concatenate(([0], np.cumsum(sizes[word])))[ends[at : to + 1] - ends[at]]
+            ids = pa.array(tokens[ragged(starts[word], sizes[word])].astype(np.int32))
+            yield pa.table({"doc_id": docs[at:to], "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), ids)})
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
@@ -170,11 +172,10 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     encoded = encode_words(lists.repartition("part"), vocabulary)
 
     def fill(block: pa.Table, tokens: pa.Table) -> pa.Table:
-        done = fill_block(block, tokens)
-        if not decoded:
-            return done
-        texts = [vocabulary.value.texts(part) for part in done["tokens"].chunks]
-        return done.append_column("decoded", pa.chunked_array(texts, pa.string()))
+        done = [pa.table({"doc_id": pa.array([], pa.int64()), "tokens": pa.array([], pa.list_(pa.int32()))}), *fill_block(block, tokens)]
+        if decoded:
+            done = [part.append_column("decoded", pa.chunked_array([vocabulary.value.texts(x) for x in part["tokens"].chunks], pa.string())) for part in done]
+        return pa.concat_tables(done)
 
     schema = "doc_id long, tokens array<int>" + ", decoded string" * decoded
     return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(fill, schema)
