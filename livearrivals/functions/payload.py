@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
-from livearrivals.schema import CLEAN_WIRE_SCHEMA, PAYLOAD_SCHEMA
+from livearrivals.schema import CLEAN_WIRE_SCHEMA, PREDICTION_SCHEMA
 
 # The parser's lenient forms are malformed JSON here.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,15 +19,50 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+TEXT_FIELDS = [f.name for f in PREDICTION_SCHEMA.fields if f.dataType == T.StringType()]
+# The same elements with text fields that remember the JSON type they came from.
+TYPED_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType) for f in PREDICTION_SCHEMA.fields])
+
+
+def _elements(json_str: Column, element: T.StructType) -> Column:
+    """The payload's elements, or NULL unless the payload is one whole JSON value.
+
+    The parser stops after the first value and would pass over text behind it. Put
+    inside an object, in front of a field, the payload must end where its value ends.
+    """
+    lone = json_str.rlike(r"^\s*\{")
+    enclosed = F.concat(F.lit('{"payload":['), F.when(lone, "[").otherwise(""), json_str, F.when(lone, "]").otherwise(""), F.lit('],"end":1}'))
+    schema = T.StructType([T.StructField("payload", T.ArrayType(T.ArrayType(element))), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(enclosed, schema, STRICT_JSON)
+    return F.when((parsed["end"] == 1) & (F.size(parsed["payload"]) == 1), parsed["payload"][0])
+
+
+def _text(value: Column) -> Column:
+    """The text of a JSON string or number; NULL for other types."""
+    return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|FLOAT|DOUBLE)"), value.cast("string"))
+
+
 def parse_payload(json_str: Column) -> Column:
     """Permissive parse of a payload into an array of nine-field predictions.
 
     Field names match case-sensitively, unknown fields are ignored, a missing or
     wrongly typed field is NULL (numbers in text fields keep their text), a lone
-    object becomes a one-element array, and ``null``, malformed JSON or an array
-    holding a non-object element give NULL.
+    object becomes a one-element array, and ``null``, malformed JSON (also with text
+    behind the value) or an array holding a non-object element give NULL.
     """
-    return F.from_json(json_str, PAYLOAD_SCHEMA, STRICT_JSON)
+    def typed(element: Column) -> Column:
+        fields = [(_text(element[f.name]) if f.name in TEXT_FIELDS else element[f.name]).alias(f.name) for f in PREDICTION_SCHEMA.fields]
+        return F.when(element.isNotNull(), F.struct(*fields))
+
+    def checked(parsed: Column) -> Column:
+        # Text fields take any JSON value as its text. Only where one looks like a boolean,
+        # an object or an array is the payload parsed again, with types.
+        texts = F.concat(F.lit("\n"), F.concat_ws("\n", *[parsed[f] for f in TEXT_FIELDS]))
+        doubtful = texts.contains("\ntrue") | texts.contains("\nfalse") | texts.contains("\n{") | texts.contains("\n[")
+        return F.when(doubtful, F.transform(_elements(json_str, TYPED_SCHEMA), typed)).otherwise(parsed)
+
+    # As an array's only element, the parsed payload is worked out once for all its uses.
+    return F.transform(F.array(_elements(json_str, PREDICTION_SCHEMA)), checked)[0]
 
 
 def parse_clean_message(json_str: Column) -> Column:

@@ -61,6 +61,11 @@ def test_buses_at_one_instant_cause_no_wait(spark):
     ('[{"vehicleId":"a"}', None),
     ("null", None),
     ("[]", []),
+    ('[{"vehicleId":"a"}] junk', None),
+    ('[{"vehicleId":"a"}],[{"vehicleId":"b"}]', None),
+    ('{"vehicleId":"a"} {}', None),
+    ('[{"vehicleId":true},{"vehicleId":"true"},{"vehicleId":{"x":1}},{"vehicleId":[1]},{"vehicleId":"[1]"},{"vehicleId":1.5},{}]',
+     [None, "true", None, None, "[1]", "1.5", None]),
 ])
 def test_payloads_are_read_as_strict_json(spark, payload, vehicles):
     row = spark.createDataFrame([(payload,)], "j string").select(parse_payload(F.col("j")).alias("p")).first()
