@@ -37,6 +37,13 @@ def _elements(json_str: Column, element: T.StructType) -> Column:
     return F.when((parsed["end"] == 1) & (F.size(parsed["payload"]) == 1), parsed["payload"][0])
 
 
+def is_json(json_str: Column) -> Column:
+    """Whether a text is one whole JSON value of any kind."""
+    enclosed = F.concat(F.lit('{"payload":['), json_str, F.lit('],"end":1}'))
+    parsed = F.from_json(enclosed, "payload array<variant>, end int", STRICT_JSON)
+    return F.coalesce((parsed["end"] == 1) & (F.size(parsed["payload"]) == 1), F.lit(False))
+
+
 def _text(value: Column) -> Column:
     """The text of a JSON string or number; NULL for other types."""
     return F.when(F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|FLOAT|DOUBLE)"), value.cast("string"))

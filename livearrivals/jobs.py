@@ -19,11 +19,12 @@ from livearrivals.operators import board as B
 from livearrivals.operators import clean as C
 from livearrivals.operators import reports as R
 from livearrivals.operators import store as S
-from livearrivals.operators import calls
+from livearrivals.operators import calls, polls
 from livearrivals.operators.validate import split_valid, validate_rows
 from livearrivals.plans import flows
 from livearrivals.schema import CLEAN_COLUMNS, TABLE_COLUMNS
 from livearrivals.sources import tables as T
+from livearrivals.sources.feed import recorded_polls
 from livearrivals.sources.folders import write_once
 
 # The instant a board or purge is computed for when none is given: the
@@ -166,6 +167,22 @@ def bus_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calls.bus_headways(stop_calls(spark, tables_dir))
 
 
+def stop_to_stop_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line and direction, how long buses take from one stop to the next."""
+    return calls.stop_to_stop_times(stop_calls(spark, tables_dir))
+
+
+def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line and countdown, how far predicted arrivals were from the actual ones."""
+    rows = flows.decode_clean_messages(T.clean_messages(_utc(spark), tables_dir))
+    return calls.prediction_accuracy(split_valid(rows)[0], flows.CLEAN_TOPIC_ORDER)
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the polls of each line began to fail, how many failed, and when the feed came back."""
+    return polls.feed_outages(recorded_polls(T.read_table(_utc(spark), tables_dir, "poll_responses")))
+
+
 def clean_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-topic messages decoded into typed rows (minutes not divided again)."""
     return flows.decode_clean_messages(T.clean_messages(_utc(spark), tables_dir)).select(

@@ -1,13 +1,28 @@
-"""Stop calls and headways, worked out from predictions that are revised until the bus arrives."""
+"""Stop calls, and the headways, travel times and accuracy they show, worked out from predictions that are revised until the bus arrives."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from livearrivals.schema import CLEAN_COLUMNS
 
-def stop_calls(predictions: DataFrame, order: Sequence[str], gap: str = "10 minutes") -> DataFrame:
+GAP = "10 minutes"
+
+
+def first_copies(predictions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Distinct predictions, each at the place in ``order`` where it first came, so that replays change nothing."""
+    fields = [c for c in CLEAN_COLUMNS if c in predictions.columns]
+    return predictions.groupBy(*fields).agg(F.min(F.struct(*order)).alias("first")).select(*fields, "first.*")
+
+
+def call_window(gap: str) -> Column:
+    # Arrivals have millisecond precision, so the extra microsecond only lets a gap of exactly ``gap`` pass.
+    return F.session_window("expected_arrival", f"{gap} 1 microsecond")
+
+
+def stop_calls(predictions: DataFrame, order: Sequence[str], gap: str = GAP) -> DataFrame:
     """One row per call of a vehicle at a stop.
 
     Predictions of one vehicle and stop belong to one call while their expected
@@ -16,10 +31,8 @@ def stop_calls(predictions: DataFrame, order: Sequence[str], gap: str = "10 minu
     followed up to the stop (``reached``) if no whole minute was left then.
     ``predictions`` holds valid clean rows, whose columns are never NULL.
     """
-    # Arrivals have millisecond precision, so the extra microsecond only lets a gap of exactly ``gap`` pass.
-    call = F.session_window("expected_arrival", f"{gap} 1 microsecond")
     told = ["expected_arrival", "line_name", "destination_name", "minutes_to_station"]
-    grouped = predictions.groupBy("vehicle_id", "station_name", call).agg(
+    grouped = first_copies(predictions, order).groupBy("vehicle_id", "station_name", call_window(gap)).agg(
         F.max(F.struct("observed_at", *order, *told)).alias("last"),
         F.count_distinct("observed_at").alias("predictions"),
     )
@@ -53,3 +66,41 @@ def bus_headways(calls: DataFrame) -> DataFrame:
         F.max("headway").alias("longest_headway_seconds"),
         F.when(total > 0, F.sum(F.col("headway") * F.col("headway")) / (2 * total)).otherwise(0.0).alias("mean_wait_seconds"),
     )
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
+
+
+def trips(calls: DataFrame) -> DataFrame:
+    """From each reached call of a vehicle to its next one, where line and destination stay the same."""
+    ordered = Window.partitionBy("vehicle_id").orderBy("called_at", "station_name")
+    following = F.lead(F.struct("line_name", "destination_name", "station_name", "called_at")).over(ordered)
+    pairs = calls.where("reached").withColumn("next", following)
+    return pairs.where("next.line_name = line_name and next.destination_name = destination_name").select(
+        "vehicle_id", "line_name", "destination_name", F.col("station_name").alias("from_station"), F.col("next.station_name").alias("to_station"),
+        F.col("called_at").alias("left_at"), F.col("next.called_at").alias("came_at"))
+
+
+def stop_to_stop_times(calls: DataFrame) -> DataFrame:
+    """Number and exact median time, in seconds, of the trips from one stop to the next per line and destination."""
+    way = ["line_name", "destination_name", "from_station", "to_station"]
+    return trips(calls).groupBy(*way).agg(
+        F.count(F.lit(1)).alias("trips"), F.median(seconds_between(F.col("left_at"), F.col("came_at"))).alias("median_seconds"))
+
+
+def prediction_accuracy(predictions: DataFrame, order: Sequence[str], gap: str = GAP) -> DataFrame:
+    """Errors of predictions in seconds, per line and countdown: positive where the bus came later than predicted.
+
+    Scores the distinct predictions of each reached call that were observed before its
+    last one, which tells when the bus came. ``predictions`` are those of ``stop_calls``.
+    """
+    told = ["line_name", "minutes_to_station", "observed_at", "expected_arrival"]
+    calls = first_copies(predictions, order).groupBy("vehicle_id", "station_name", call_window(gap)).agg(
+        F.max(F.struct("observed_at", *order, "expected_arrival", "minutes_to_station")).alias("last"),
+        F.collect_list(F.struct(*told)).alias("told"),
+    )
+    scored = calls.where("last.minutes_to_station <= 0").select("last", F.explode("told").alias("p")).where("p.observed_at < last.observed_at")
+    error = seconds_between(F.col("p.expected_arrival"), F.col("last.expected_arrival"))
+    return scored.select("p.line_name", "p.minutes_to_station", error.alias("error")).groupBy("line_name", "minutes_to_station").agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("error").alias("mean_error_seconds"), F.avg(F.abs("error")).alias("mean_absolute_error_seconds"))

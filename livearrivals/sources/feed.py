@@ -6,7 +6,9 @@ every line per micro-batch, e.g. with a 30-second processing-time trigger).
 Each line is fetched by its own task, so a slow or failing line never holds
 up the others. Rows: ``line``, ``fetched_at``, ``payload`` (the response
 body, or the text ``null`` when the poll failed) and ``error`` (NULL, or the
-failure with credentials redacted).
+failure with credentials redacted). A poll fails without an answer, with an
+error status, and with a body that is not JSON. ``recorded_polls`` gives the
+same rows for recorded answers.
 
 Options: ``lines`` (comma-separated), ``url`` (template with ``{line}``),
 ``app_id`` and ``app_key`` (added as query parameters when given) and
@@ -20,14 +22,18 @@ land the payloads first (the raw topic) and derive everything from them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
+import time
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-from livearrivals.functions.text import CREDENTIAL_PATTERN
+from livearrivals.functions.payload import decode_payload, is_json
+from livearrivals.functions.text import CREDENTIAL_PATTERN, redact_credentials
 
 FEED_SCHEMA = "line string, fetched_at timestamp, payload binary, error string"
 
@@ -58,11 +64,29 @@ def fetch_line(options: dict, line: str) -> tuple:
     try:
         with urllib.request.urlopen(url, timeout=float(options.get("timeout", 10))) as response:
             body = response.read()
+        json.loads(body)
         return line, fetched_at, body, None
     except Exception as exc:
         return line, fetched_at, b"null", redact(f"{type(exc).__name__}: {exc} url={url}")
 
 
+def recorded_polls(responses: DataFrame) -> DataFrame:
+    """Recorded answers of the endpoint as polls, under the rules of a live one.
+
+    ``responses`` has line_name, fetched_at, status, body and error. Batch or stream.
+    """
+    refused = F.concat(F.lit("HTTP status "), F.col("status").cast("string"))
+    answered = F.col("status").isNotNull() & F.col("body").isNotNull()
+    error = (
+        F.when(~answered, F.coalesce(redact_credentials(F.col("error")), F.lit("no answer")))
+        .when(F.col("status") >= 400, refused)
+        .when(~is_json(decode_payload(F.col("body"))), F.lit("the body is not JSON"))
+    )
+    polls = responses.select(F.col("line_name").alias("line"), "fetched_at", "body", error.alias("error"))
+    payload = F.when(F.col("error").isNull(), F.col("body")).otherwise(F.lit(b"null"))
+    return polls.select("line", "fetched_at", payload.alias("payload"), "error")
+
+
 def _lines(options: dict) -> list[str]:
     return [x.strip() for x in options.get("lines", "").split(",") if x.strip()]
 
@@ -79,25 +103,19 @@ class FeedReader(DataSourceReader):
 
 
 class FeedStreamReader(DataSourceStreamReader):
-    """Each micro-batch is one poll of every line; the offset counts polls."""
+    """Each micro-batch is one poll of every line; the offset is its time, so that it rises across restarts."""
 
     def __init__(self, options: dict):
         self.options = options
-        self.polls = 0
 
     def initialOffset(self) -> dict:
         return {"poll": 0}
 
     def latestOffset(self) -> dict:
-        self.polls += 1
-        return {"poll": self.polls}
+        return {"poll": time.time_ns() // 1_000_000}
 
     def partitions(self, start: dict, end: dict):
-        return [
-            LinePoll(line, poll)
-            for poll in range(int(start["poll"]), int(end["poll"]))
-            for line in _lines(self.options)
-        ]
+        return [LinePoll(line, int(end["poll"])) for line in _lines(self.options)]
 
     def read(self, partition: LinePoll) -> Iterator[tuple]:
         yield fetch_line(self.options, partition.line)

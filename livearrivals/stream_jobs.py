@@ -5,7 +5,8 @@ for the topic), runs the stream until the available input is consumed
 (``availableNow``), and returns what the stream wrote, read back. Checkpoints
 and outputs go under the shared folder named by ``spark.checkpoint.dir``.
 The same handlers run unchanged on Kafka topics with a processing-time
-trigger.
+trigger. ``files_per_batch`` cuts a topic stored as many files into several
+micro-batches, which changes no result.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from livearrivals.sources.arrivals_table import ArrivalsTable
 from livearrivals.sources.folders import read_committed, write_once
 from livearrivals.sources.tables import read_table, table_path
 from livearrivals.sources.topics import clean_folder_stream, landed_raw, raw_folder_stream, folder_stream
+from livearrivals.streaming.arrival_order import ArrivalOrder
 from livearrivals.streaming.clean import start_cleaning
-from livearrivals.streaming.store import start_store
+from livearrivals.streaming.raw import start_polls
+from livearrivals.streaming.store import store_batch
 from livearrivals.streaming.ticked import TickedStore
 from livearrivals.streaming.ticks import board_batch, purge_batch, start_tick_stream
 
@@ -57,6 +60,15 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _run_in_order(messages: DataFrame, topic: DataFrame, handler, work: str) -> None:
+    """Run ``handler`` over all of a topic's messages in arrival order, whatever the micro-batches."""
+    partitions = [row["topic_partition"] for row in topic.select("topic_partition").distinct().collect()]
+    order = ArrivalOrder(handler, f"{work}/waiting", partitions)
+    writer = messages.writeStream.foreachBatch(order.handle).option("checkpointLocation", f"{work}/checkpoint")
+    _run(writer.trigger(**AVAILABLE_NOW).start())
+    order.flush(messages.sparkSession)
+
+
 def stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw topic continuously into clean rows and clean JSON messages."""
     spark = session.use_utc(spark)
@@ -82,6 +94,15 @@ def raw_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/messages")
 
 
+def feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded answers of the arrivals endpoint as a stream of polls: line, fetched_at, payload and error."""
+    spark = session.use_utc(spark)
+    work = session.run_dir(spark, "feed")
+    responses = folder_stream(spark, _stored(spark, tables_dir, "poll_responses"), read_table(spark, tables_dir, "poll_responses").schema)
+    _run(start_polls(responses, f"{work}/polls", f"{work}/checkpoint", AVAILABLE_NOW))
+    return spark.read.parquet(f"{work}/polls")
+
+
 def raw_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every polled payload unchanged on the raw topic folder; read it back."""
     spark = session.use_utc(spark)
@@ -100,23 +121,23 @@ def clean_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.select("msg_id", "pos", "value")
 
 
-def store_clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_clean_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Consume the clean topic into a copy of the stored table; the final table."""
     spark = session.use_utc(spark)
     work = session.run_dir(spark, "store")
     initial = T.table_path(tables_dir, "arrivals_track")
-    _run(start_store(_clean_topic(spark, tables_dir), f"{work}/table", f"{work}/rejects",
-                     f"{work}/checkpoint", initial=initial, trigger=AVAILABLE_NOW))
+    handler = store_batch(f"{work}/table", f"{work}/rejects", initial)
+    _run_in_order(_clean_topic(spark, tables_dir, files_per_batch=files_per_batch), T.clean_messages(spark, tables_dir), handler, work)
     return ArrivalsTable(spark, f"{work}/table", initial).read()
 
 
-def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Across batches, the first valid row of each key not yet stored (with msg_id)."""
     spark = session.use_utc(spark)
     work = session.run_dir(spark, "dedup")
     initial = T.table_path(tables_dir, "arrivals_track")
-    _run(start_store(_clean_topic(spark, tables_dir), f"{work}/table", f"{work}/rejects",
-                     f"{work}/checkpoint", initial=initial, log_root=f"{work}/kept", trigger=AVAILABLE_NOW))
+    handler = store_batch(f"{work}/table", f"{work}/rejects", initial, log_root=f"{work}/kept")
+    _run_in_order(_clean_topic(spark, tables_dir, files_per_batch=files_per_batch), T.clean_messages(spark, tables_dir), handler, work)
     kept = read_committed(spark, f"{work}/kept", "batch-")
     return kept.select("msg_id", *CLEAN_COLUMNS)
 
@@ -166,7 +187,7 @@ def stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "expected_arrival_local", "towards", "destination_name")
 
 
-def store_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_with_expiry(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Replay the clean topic into the table with a purge at every purge tick."""
     spark = session.use_utc(spark)
     work = session.run_dir(spark, "store-expiry")
@@ -175,21 +196,17 @@ def store_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
         initial=T.table_path(tables_dir, "arrivals_track"),
         decode=decode_clean_messages, order=CLEAN_TOPIC_ORDER,
     )
-    query = _clean_topic(spark, tables_dir).writeStream.foreachBatch(store.handle).option(
-        "checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start()
-    _run(query)
+    _run_in_order(_clean_topic(spark, tables_dir, files_per_batch=files_per_batch), T.clean_messages(spark, tables_dir), store.handle, work)
     store.flush()
     return store.table.read()
 
 
-def stream_feed_to_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_feed_to_board(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The live system end to end: raw stream into the table, purges and boards on the clock."""
     spark = session.use_utc(spark)
     work = session.run_dir(spark, "live")
     store = TickedStore(spark, work, T.clock_ticks(spark, tables_dir), roster=T.line_roster(spark, tables_dir))
-    query = _raw(spark, tables_dir).writeStream.foreachBatch(store.handle).option(
-        "checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start()
-    _run(query)
+    _run_in_order(_raw(spark, tables_dir, files_per_batch=files_per_batch), T.feed_messages(spark, tables_dir), store.handle, work)
     store.flush()
     boards = store.boards()
     if boards is None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livearrivals.functions.text import redact_credentials
+from livearrivals.sources.feed import recorded_polls
 from livearrivals.sources.folders import write_once
 from livearrivals.sources.topics import kafka_write_options
 
@@ -20,6 +21,12 @@ from livearrivals.sources.topics import kafka_write_options
 POSITION_BITS = 32
 
 
+def start_polls(responses: DataFrame, folder: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Write a stream of recorded answers as polls; a restart neither repeats nor skips one."""
+    writer = recorded_polls(responses).writeStream.format("parquet").option("path", folder)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def raw_messages(polls: DataFrame, batch_id: int) -> DataFrame:
     """Polls (line, fetched_at, payload, error) as raw-topic rows of one batch.
 

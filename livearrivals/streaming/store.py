@@ -45,7 +45,11 @@ def start_store(
     log_root: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start storing a stream of clean-topic messages into the arrivals table."""
+    """Start storing a stream of clean-topic messages into the arrivals table.
+
+    The first message delivered for a key is the one stored; ``ArrivalOrder`` around
+    ``store_batch`` makes it the first one published.
+    """
     handler = store_batch(table_root, rejects_root, initial, log_root)
     writer = messages.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if trigger:

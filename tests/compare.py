@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("feed_messages", "clean_messages", "arrivals_track", "line_roster", "clock_ticks")
+TABLES = ("feed_messages", "clean_messages", "arrivals_track", "line_roster", "clock_ticks", "poll_responses")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -40,6 +40,7 @@ CASES = {
     "key_conflicts": jobs.key_conflicts,
     "reject_summary": jobs.reject_summary,
     "line_activity": jobs.line_activity,
+    "feed_outages": jobs.feed_outages,
 }
 
 # Streaming jobs and the SQL file, beside the streaming code, stating their result.
