@@ -178,6 +178,13 @@ def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calls.prediction_accuracy(split_valid(rows)[0], flows.CLEAN_TOPIC_ORDER)
 
 
+def ghost_buses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line and stop, how many announced buses came, vanished from the feed before, or met an unknown fate."""
+    rows = flows.decode_clean_messages(T.clean_messages(_utc(spark), tables_dir))
+    followed = calls.followed_calls(split_valid(rows)[0], flows.CLEAN_TOPIC_ORDER)
+    return calls.ghost_buses(followed, recorded_polls(T.read_table(spark, tables_dir, "poll_responses")))
+
+
 def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When the polls of each line began to fail, how many failed, and when the feed came back."""
     return polls.feed_outages(recorded_polls(T.read_table(_utc(spark), tables_dir, "poll_responses")))

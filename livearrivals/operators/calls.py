@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from livearrivals.functions.payload import decode_payload
 from livearrivals.schema import CLEAN_COLUMNS
 
 GAP = "10 minutes"
@@ -22,8 +23,16 @@ def call_window(gap: str) -> Column:
     return F.session_window("expected_arrival", f"{gap} 1 microsecond")
 
 
+CALL_COLUMNS = ["vehicle_id", "station_name", "called_at", "line_name", "destination_name", "minutes_to_station", "reached", "predictions"]
+
+
 def stop_calls(predictions: DataFrame, order: Sequence[str], gap: str = GAP) -> DataFrame:
-    """One row per call of a vehicle at a stop.
+    """One row per call of a vehicle at a stop; see ``followed_calls``."""
+    return followed_calls(predictions, order, gap).select(*CALL_COLUMNS)
+
+
+def followed_calls(predictions: DataFrame, order: Sequence[str], gap: str = GAP) -> DataFrame:
+    """One row per call of a vehicle at a stop, with ``observed_at``, when it was last predicted.
 
     Predictions of one vehicle and stop belong to one call while their expected
     arrivals are at most ``gap`` apart. The prediction observed last (ties: last in
@@ -45,6 +54,7 @@ def stop_calls(predictions: DataFrame, order: Sequence[str], gap: str = GAP) ->
         "last.minutes_to_station",
         (F.col("last.minutes_to_station") <= 0).alias("reached"),
         "predictions",
+        "last.observed_at",
     )
 
 
@@ -104,3 +114,40 @@ def prediction_accuracy(predictions: DataFrame, order: Sequence[str], gap: str =
     error = seconds_between(F.col("p.expected_arrival"), F.col("last.expected_arrival"))
     return scored.select("p.line_name", "p.minutes_to_station", error.alias("error")).groupBy("line_name", "minutes_to_station").agg(
         F.count(F.lit(1)).alias("predictions"), F.avg("error").alias("mean_error_seconds"), F.avg(F.abs("error")).alias("mean_absolute_error_seconds"))
+
+
+# Width of the stretches of time in which calls meet the polls of their line.
+POLL_STRETCH_SECONDS = 1800
+
+
+def stretch(instant: Column) -> Column:
+    return F.floor(F.unix_seconds(instant) / POLL_STRETCH_SECONDS)
+
+
+def ghost_buses(calls: DataFrame, polls: DataFrame) -> DataFrame:
+    """Calls per line and stop by what became of the bus: it came, vanished (a ghost), or nobody knows.
+
+    ``calls`` are followed calls, ``polls`` those of the feed with line, fetched_at,
+    payload and error. A bus that was not followed up to its stop is a ghost if the
+    line's last good poll between its last prediction and its call no longer lists it
+    for that stop. Without such a poll, or if that one lists it, its fate is unknown:
+    a failed poll proves nothing. Polls of a line at one moment count as one.
+    """
+    parsed = F.from_json(F.concat(F.lit('{"payload":'), decode_payload(F.col("payload")), F.lit("}")), "payload array<variant>")
+    lists = polls.where("error is null").select("line", "fetched_at", parsed["payload"].alias("listed")).where("listed is not null")
+    # Calls meet the moments of polls, a few dozen for each line and stretch, and take the last that fits.
+    moments = lists.groupBy("line", stretch(F.col("fetched_at")).alias("stretch")).agg(F.collect_set("fetched_at").alias("moments"))
+    call = ["line_name", "vehicle_id", "station_name", "called_at"]
+    open_calls = calls.where("not reached and observed_at < called_at").select(
+        *call, "observed_at", F.explode(F.sequence(stretch(F.col("observed_at")), stretch(F.col("called_at")))).alias("stretch"))
+    fits = F.filter("moments", lambda m: (m > F.col("observed_at")) & (m < F.col("called_at")))
+    met = open_calls.join(moments.withColumnRenamed("line", "line_name"), ["line_name", "stretch"])
+    last = met.groupBy(*call).agg(F.max(F.array_max(fits)).alias("fetched_at")).where("fetched_at is not null")
+    text = lambda field: F.try_variant_get(F.col("element"), f"$.{field}", "string")
+    listed = lists.select(F.col("line").alias("line_name"), "fetched_at", F.explode("listed").alias("element")).select(
+        "line_name", "fetched_at", text("vehicleId").alias("vehicle_id"), text("stationName").alias("station_name"))
+    ghosts = last.join(listed, ["line_name", "fetched_at", "vehicle_id", "station_name"], "left_anti").select(*call, F.lit(True).alias("ghost"))
+    fate = calls.join(ghosts, call, "left")
+    came, ghost = F.col("reached"), ~F.col("reached") & F.col("ghost").isNotNull()
+    return fate.groupBy("line_name", "station_name").agg(
+        F.count_if(came).alias("came"), F.count_if(ghost).alias("ghosts"), F.count_if(~came & ~ghost).alias("unknown"))

@@ -41,6 +41,38 @@ def committed_children(spark: SparkSession, root: str, prefix: str = "") -> list
     return sorted(names)
 
 
+def child_names(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Names in ``root`` starting with ``prefix``, sorted; hidden ones and those of checksums are left out."""
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jroot)]
+    return sorted(n for n in names if n.startswith(prefix) and not n.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole under its name; raises if the name is taken."""
+    fs, jpath = _fs(spark, path)
+    partial = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{token()}")
+    stream = fs.create(partial)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if fs.exists(jpath) or not fs.rename(partial, jpath):
+        raise FileExistsError(path)
+
+
 def token() -> str:
     return uuid.uuid4().hex[:10]
 

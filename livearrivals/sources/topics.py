@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from livearrivals.functions.text import redact_credentials
 from livearrivals.schema import CLEAN_MESSAGE_SCHEMA, RAW_MESSAGE_SCHEMA
 
+RECORD_SCHEMA = "value binary, headers array<struct<key: string, value: binary>>"
+
 # Kafka has no message id; one is made from the position in the topic.
 OFFSET_BITS = 40
 
@@ -53,13 +55,40 @@ def clean_folder_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return folder_stream(spark, folder, CLEAN_MESSAGE_SCHEMA, **kw)
 
 
+def with_headers(messages: DataFrame) -> DataFrame:
+    """Messages as records of the raw topic: the payload alone as the value, the rest in headers.
+
+    ``messages`` has msg_id, line_requested, fetch_error and value. A NULL has no
+    header, so that it differs from an empty text; credentials in errors are replaced.
+    The columns are those of Spark's Kafka sink.
+    """
+    fields = {"msg_id": F.col("msg_id").cast("string"), "line_requested": F.col("line_requested"), "fetch_error": redact_credentials(F.col("fetch_error"))}
+    headers = F.array(*[F.struct(F.lit(name).alias("key"), F.encode(text, "UTF-8").alias("value")) for name, text in fields.items()])
+    return messages.select("value", F.filter(headers, lambda h: h["value"].isNotNull()).alias("headers"))
+
+
+def header(name: str) -> Column:
+    """The text of a record's header; NULL without it."""
+    return F.decode(F.get(F.filter("headers", lambda h: h["key"] == name), F.lit(0))["value"], "UTF-8")
+
+
+def from_headers(records: DataFrame) -> DataFrame:
+    """What ``with_headers`` put into records, one message each."""
+    return records.select(
+        header("msg_id").cast("bigint").alias("msg_id"), "value", header("line_requested").alias("line_requested"), header("fetch_error").alias("fetch_error"))
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """A Kafka topic with the topic-folder columns (needs the Kafka connector)."""
+    """A Kafka topic with the topic-folder columns (needs the Kafka connector).
+
+    ``line_requested`` and ``fetch_error`` come from the headers; records without have NULL there.
+    """
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
+        .option("includeHeaders", True)
         .load()
     )
     return raw.select(
@@ -67,6 +96,8 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str =
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("published_at"),
+        header("line_requested").alias("line_requested"),
+        header("fetch_error").alias("fetch_error"),
         F.col("value"),
     )
 

@@ -24,7 +24,7 @@ from livearrivals.sources.tables import read_table, table_path
 from livearrivals.sources.topics import clean_folder_stream, landed_raw, raw_folder_stream, folder_stream
 from livearrivals.streaming.arrival_order import ArrivalOrder
 from livearrivals.streaming.clean import start_cleaning
-from livearrivals.streaming.raw import start_polls
+from livearrivals.streaming.raw import record_stream, send_or_keep, start_polls, start_record_copy
 from livearrivals.streaming.store import store_batch
 from livearrivals.streaming.ticked import TickedStore
 from livearrivals.streaming.ticks import board_batch, purge_batch, start_tick_stream
@@ -104,12 +104,21 @@ def feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every polled payload unchanged on the raw topic folder; read it back."""
+    """Land every polled payload unchanged on the raw topic folder; read it back, with what could not be sent."""
     spark = session.use_utc(spark)
     work = session.run_dir(spark, "raw-sink")
-    landed = landed_raw(T.feed_messages(spark, tables_dir))
-    write_once(landed, f"{work}/raw", "landed")
-    return read_committed(spark, f"{work}/raw", "landed-").select("msg_id", "value")
+    sent = send_or_keep(landed_raw(T.feed_messages(spark, tables_dir)), lambda m: write_once(m, f"{work}/raw", "landed"), f"{work}/failed", "landed")
+    return read_committed(spark, f"{work}/{'raw' if sent else 'failed'}", "landed-").select("msg_id", "value")
+
+
+def raw_topic_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each poll with its line and error in the record's headers; read back as a stream from the records alone."""
+    spark = session.use_utc(spark)
+    work = session.run_dir(spark, "raw-headers")
+    _run(start_record_copy(_raw(spark, tables_dir), f"{work}/topic", f"{work}/sent", AVAILABLE_NOW))
+    writer = record_stream(spark, f"{work}/topic").writeStream.format("parquet").option("path", f"{work}/messages")
+    _run(writer.option("checkpointLocation", f"{work}/read").trigger(**AVAILABLE_NOW).start())
+    return spark.read.parquet(f"{work}/messages")
 
 
 def clean_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,8 +196,7 @@ def stream_board(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "expected_arrival_local", "towards", "destination_name")
 
 
-def store_with_expiry(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Replay the clean topic into the table with a purge at every purge tick."""
+def _store_and_purge(spark: SparkSession, tables_dir: str, files_per_batch: int | None) -> ArrivalsTable:
     spark = session.use_utc(spark)
     work = session.run_dir(spark, "store-expiry")
     store = TickedStore(
@@ -198,7 +206,17 @@ def store_with_expiry(spark: SparkSession, tables_dir: str, files_per_batch: int
     )
     _run_in_order(_clean_topic(spark, tables_dir, files_per_batch=files_per_batch), T.clean_messages(spark, tables_dir), store.handle, work)
     store.flush()
-    return store.table.read()
+    return store.table
+
+
+def store_with_expiry(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Replay the clean topic into the table with a purge at every purge tick."""
+    return _store_and_purge(spark, tables_dir, files_per_batch).read()
+
+
+def store_purge_log(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """What each purge tick did while the clean topic was stored: rows inserted since the tick before, deleted and remaining."""
+    return _store_and_purge(spark, tables_dir, files_per_batch).purges()
 
 
 def stream_feed_to_board(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:

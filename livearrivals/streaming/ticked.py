@@ -10,16 +10,15 @@ The ticks it passes and its messages are settled together by the set-based
 replay in ``livearrivals.plans.ticks``: one Spark job per output, not one per
 tick. Outputs are written once per batch id, so a batch replayed after a
 restart is skipped: rejects, the board of every board tick (sorted by
-tick_id), the rows each purge deleted (tagged with the purge), the table as
-it stands after the batch, and a progress record. Live, a batch carries one
-tick or none, so every purge rewrites the table; when a replay carries many
-purges in one batch, the tables between them are never read, and writing
-each would cost rows x purges, so only their deletions are written.
+tick_id), a version of the table as it stands after the batch, with what each
+purge tick did, and a progress record. A clock of its own (``handle_ticks``)
+purges and refreshes while no messages arrive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -31,7 +30,7 @@ from livearrivals.plans.store import first_rows
 from livearrivals.operators.validate import validate_rows
 from livearrivals.plans.ticks import boards_at_ticks, replay_inserts
 from livearrivals.schema import ARRIVAL_ORDER, CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_MESSAGE_SCHEMA, TABLE_COLUMNS
-from livearrivals.sources.arrivals_table import ArrivalsTable
+from livearrivals.sources.arrivals_table import ArrivalsTable, Purge, batch_name
 from livearrivals.sources.folders import committed_children, read_committed, write_once
 
 
@@ -55,6 +54,7 @@ class TickedStore:
         self.decode = decode
         self.order = list(order)
         self.lines = lines
+        self.writing = Lock()  # the streams of messages and of ticks take turns
 
     @property
     def rejects_root(self) -> str:
@@ -64,10 +64,6 @@ class TickedStore:
     def boards_root(self) -> str:
         return f"{self.root}/boards"
 
-    @property
-    def purges_root(self) -> str:
-        return f"{self.root}/purges"
-
     @property
     def progress_root(self) -> str:
         return f"{self.root}/progress"
@@ -94,6 +90,12 @@ class TickedStore:
         finally:
             checked.unpersist()
 
+    def handle_ticks(self, ticks: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` handler for a stream of clock ticks: settles all ticks up to the newest one."""
+        upto = ticks.agg(F.unix_micros(F.max("as_of")).alias("m")).first()["m"]
+        if upto is not None:
+            self.flush(upto)
+
     def flush(self, upto_us: int | None = None) -> None:
         """Settle the ticks after the last message (all, or up to ``upto_us``)."""
         if upto_us is None:
@@ -111,6 +113,10 @@ class TickedStore:
     def _advance(
         self, valid: DataFrame, upto: int | None, prefix: str, append_id: int, has_messages: bool = True
     ) -> None:
+        with self.writing:
+            self._advance_alone(valid, upto, prefix, append_id, has_messages)
+
+    def _advance_alone(self, valid: DataFrame, upto: int | None, prefix: str, append_id: int, has_messages: bool) -> None:
         last = self.clock()
         if upto is None or (last is not None and upto <= last):
             due = self.ticks.where(F.lit(False))
@@ -131,6 +137,8 @@ class TickedStore:
             write_once(progress, self.progress_root, prefix)
 
     def _settle(self, valid: DataFrame, due: DataFrame, prefix: str, append_id: int) -> None:
+        if self.table.committed_batch(append_id):  # stopped between the table and the progress record
+            return
         purge_ticks = due.where(F.col("kind") == "purge")
         board_ticks = due.where(F.col("kind") == "board")
         current = self.table.read()
@@ -155,23 +163,34 @@ class TickedStore:
             if n_purges == 0:
                 self.table.append(inserted.select(*TABLE_COLUMNS), append_id)
                 return
-            rows = present.withColumn("_epoch", F.lit(0)).select(*TABLE_COLUMNS, "_epoch", "_free").unionByName(
-                inserted.select(*TABLE_COLUMNS, "_epoch", "_free")
-            ).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                # Each purge's deletions, tagged with the purge (1 = first of the batch).
-                removed = rows.where(F.col("_free") <= F.lit(n_purges)).select(
-                    *TABLE_COLUMNS, F.col("_free").alias("purge_index")
-                )
-                write_once(removed.sortWithinPartitions("purge_index"), self.purges_root, prefix)
-                self.table.replace(rows.where(F.col("_free") > F.lit(n_purges)).select(*TABLE_COLUMNS))
-            finally:
-                rows.unpersist()
+            purges = self._purges(present, inserted, purge_ticks)
+            stays = inserted.where(F.col("_free") > F.lit(n_purges)).select(*TABLE_COLUMNS)
+            self.table.commit(batch_name(append_id), stays, purges[-1].as_of_us, purges=purges)
         finally:
             inserted.unpersist()
             if first is not None:
                 first.unpersist()
 
+    def _purges(self, present: DataFrame, inserted: DataFrame, purge_ticks: DataFrame) -> list[Purge]:
+        """What each purge tick did. Of ticks at one instant the first finds all there is to delete."""
+        def counts(rows: DataFrame, column: str) -> dict[int, int]:  # a row per purge
+            return {r[column]: r["count"] for r in rows.groupBy(column).count().collect()}
+
+        freed = counts(present.select("_free").unionByName(inserted.select("_free")), "_free")
+        added = counts(inserted, "_epoch")
+        before = self.table.counted()
+        remaining, waiting = before.rows, before.inserted
+        purges, instant, last = [], 0, None
+        for tick in purge_ticks.select("tick_id", F.unix_micros("as_of").alias("us")).orderBy("us", "tick_id").collect():
+            new, gone = 0, 0
+            if tick["us"] != last:
+                new, gone = added.get(instant, 0), freed.get(instant + 1, 0)
+                instant, last = instant + 1, tick["us"]
+            remaining += new - gone
+            purges.append(Purge(tick["tick_id"], tick["us"], new + waiting, gone, remaining))
+            waiting = 0
+        return purges
+
     def boards(self) -> DataFrame | None:
         return read_committed(self.spark, self.boards_root, "")
 

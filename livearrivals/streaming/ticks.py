@@ -11,12 +11,11 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from livearrivals import session
-from livearrivals.plans.ticks import NEVER, TickIndex, boards_at_ticks, ticks_at_or_before
-from livearrivals.schema import TABLE_COLUMNS
+from livearrivals.plans.ticks import boards_at_ticks
 from livearrivals.sources.arrivals_table import ArrivalsTable
 from livearrivals.sources.folders import committed_children, write_once
 
@@ -26,16 +25,10 @@ log = logging.getLogger(__name__)
 def purge_batch(table_root: str, report_root: str, initial: str | None = None):
     """``foreachBatch`` handler: purge the table at each purge tick, in order.
 
-    The batch's ticks are settled together: each row's deletion tick is
-    found by a bucketed as-of join, the rows each tick deletes are written
-    in one job (sorted by ``purge_index``), the report (tick_id, as_of,
-    deleted, remaining) comes from counts per tick, and the table is
-    rewritten without them. A live clock delivers one purge tick per batch,
-    so each purge rewrites the table; a replayed batch of many ticks writes
-    their deletions and one table, since the tables between them are never
-    read. Should that fail, the ticks are purged one at a time, and a
-    failing tick is logged and reported with NULL counts while later ticks
-    still run.
+    Each purge is a version of the table, which mostly names fewer folders than the one
+    before, so that a replay of many ticks stays cheap. The report has tick_id, as_of,
+    deleted and remaining. A failing purge is logged and reported with NULL counts; later
+    ticks still run. After a crash, ticks already purged are reported as they were.
     """
 
     def handle(ticks: DataFrame, batch_id: int) -> None:
@@ -43,83 +36,22 @@ def purge_batch(table_root: str, report_root: str, initial: str | None = None):
         prefix = f"batch-{batch_id:012d}"
         if committed_children(spark, report_root, prefix + "-"):
             return
-        due = ticks.where(F.col("kind") == "purge").select("tick_id", "as_of").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            table = ArrivalsTable(spark, table_root, initial)
+        table = ArrivalsTable(spark, table_root, initial)
+        due = ticks.where(F.col("kind") == "purge").select("tick_id", F.unix_micros("as_of").alias("us")).orderBy("us", "tick_id")
+        report = []
+        for tick in due.collect():  # one tick every few minutes
             try:
-                report = purge_together(table, due, f"{report_root}/purges/{prefix}")
+                done = table.purge(tick["us"], tick["tick_id"])
+                report.append((*tick, done.deleted, done.remaining))
             except Exception:
-                log.exception("purging the ticks of batch %s together failed; purging one by one", batch_id)
-                report = purge_one_by_one(table, due)
-            write_once(report, report_root, prefix)
-        finally:
-            due.unpersist()
+                log.exception("purge at tick %s failed", tick["tick_id"])
+                report.append((*tick, None, None))
+        rows = spark.createDataFrame(report, "tick_id bigint, us bigint, deleted bigint, remaining bigint")
+        write_once(rows.select("tick_id", F.timestamp_micros("us").alias("as_of"), "deleted", "remaining"), report_root, prefix)
 
     return handle
 
 
-def purge_together(table: ArrivalsTable, due: DataFrame, removed_path: str) -> DataFrame:
-    """Purge at every tick of ``due`` in one pass; returns the report rows."""
-    spark = due.sparkSession
-    current = table.read()
-    index = TickIndex(due)
-    tagged = ticks_at_or_before(current, "expires_at", "_c", index)
-    tagged = tagged.withColumn(
-        "_free", F.when(F.col("expires_at").isNull(), F.lit(NEVER)).otherwise(F.col("_c") + 1).cast("int")
-    ).drop("_c").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        instants = index.n
-        removed = tagged.where(F.col("_free") <= F.lit(instants))
-        removed.select(*TABLE_COLUMNS, F.col("_free").alias("purge_index")).sortWithinPartitions(
-            "purge_index"
-        ).write.mode("errorifexists").parquet(removed_path)
-        total = tagged.count()
-        deleted = tagged.where(F.col("_free") <= instants).groupBy(F.col("_free").alias("_i")).agg(
-            F.count(F.lit(1)).alias("_deleted")
-        )
-        table.replace(tagged.where(F.col("_free") > instants).select(*TABLE_COLUMNS))
-    finally:
-        tagged.unpersist()
-    # Ticks sharing an instant: the first (lowest tick_id) deletes, the rest find nothing.
-    order = Window.orderBy("as_of", "tick_id")
-    indexed = due.select(
-        "tick_id",
-        "as_of",
-        F.dense_rank().over(Window.orderBy("as_of")).alias("_i"),
-        F.row_number().over(Window.partitionBy("as_of").orderBy("tick_id")).alias("_k"),
-    )
-    report = indexed.join(F.broadcast(deleted), "_i", "left").select(
-        "tick_id",
-        "as_of",
-        F.when(F.col("_k") == 1, F.coalesce(F.col("_deleted"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("deleted"),
-    )
-    return report.select(
-        "tick_id",
-        "as_of",
-        "deleted",
-        (F.lit(total) - F.sum("deleted").over(order.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint").alias("remaining"),
-    )
-
-
-def purge_one_by_one(table: ArrivalsTable, due: DataFrame) -> DataFrame:
-    """Purge tick after tick; a failing tick is reported with NULL counts."""
-    spark = due.sparkSession
-    ticks = due.select("tick_id", F.unix_micros("as_of").alias("us")).orderBy("us", "tick_id")
-    remaining = table.read().count()
-    report = []
-    for tick in ticks.toLocalIterator():
-        try:
-            table.purge(F.timestamp_micros(F.lit(tick["us"])))
-            after = table.read().count()
-            report.append((tick["tick_id"], tick["us"], remaining - after, after))
-            remaining = after
-        except Exception:
-            log.exception("purge at tick %s failed", tick["tick_id"])
-            report.append((tick["tick_id"], tick["us"], None, None))
-    out = spark.createDataFrame(report, "tick_id bigint, us bigint, deleted bigint, remaining bigint")
-    return out.select("tick_id", F.timestamp_micros("us").alias("as_of"), "deleted", "remaining")
-
-
 def board_batch(
     table: Callable[[], DataFrame],
     roster: DataFrame,

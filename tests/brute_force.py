@@ -44,14 +44,16 @@ def board(table: dict, t: int, lines: set, horizon: int = 5) -> list[tuple]:
     return out
 
 
-def replay(messages: list[dict], ticks: list[tuple], initial: list[dict], lines: set | None = None):
+def replay(messages: list[dict], ticks: list[tuple], initial: list[dict], lines: set | None = None, log: list | None = None):
     """Apply messages (sorted by arrival) and ticks (tick_id, as_of, kind) in time order.
 
-    Returns (final table rows, {tick_id: board rows}).
+    Returns (final table rows, {tick_id: board rows}). Each purge adds its tick_id and the
+    rows inserted since the one before, deleted and remaining to ``log``.
     """
     table = {tuple(r[k] for k in KEY): dict(r) for r in initial}
     seq = max([r["seq"] for r in initial], default=0)
     boards = {}
+    inserted = 0
     # At one instant the tick comes first: only messages published strictly
     # before a tick are handled before it.
     events = [(m["published_at"], 1, i, m) for i, m in enumerate(messages)]
@@ -65,9 +67,14 @@ def replay(messages: list[dict], ticks: list[tuple], initial: list[dict], lines:
                 row = {k: payload[k] for k in payload if k not in ("published_at", "topic_partition", "topic_offset", "pos", "msg_id")}
                 row["seq"] = seq
                 table[key] = row
+                inserted += 1
         elif payload == "purge":
-            for key in [k for k, r in table.items() if r["expires_at"] is not None and r["expires_at"] < when]:
+            expired = [k for k, r in table.items() if r["expires_at"] is not None and r["expires_at"] < when]
+            for key in expired:
                 del table[key]
+            if log is not None:
+                log.append((ident, inserted, len(expired), len(table)))
+            inserted = 0
         elif payload == "board" and lines is not None:
             boards[ident] = board(table, when, lines)
     return list(table.values()), boards

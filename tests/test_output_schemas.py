@@ -65,6 +65,9 @@ SCHEMAS = {
     stream_jobs.stream_expiry: "tick_id:bigint,as_of:timestamp,deleted:bigint,remaining:bigint",
     stream_jobs.stream_board: "tick_id:bigint," + BOARD,
     stream_jobs.store_with_expiry: TABLE,
+    stream_jobs.store_purge_log: "tick_id:bigint,as_of:timestamp,inserted:bigint,deleted:bigint,remaining:bigint",
+    stream_jobs.raw_topic_headers: "msg_id:bigint,value:binary,line_requested:string,fetch_error:string",
+    jobs.ghost_buses: "line_name:string,station_name:string,came:bigint,ghosts:bigint,unknown:bigint",
     stream_jobs.stream_feed_to_board: "tick_id:bigint," + BOARD,
 }
 

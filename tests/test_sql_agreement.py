@@ -48,6 +48,7 @@ STREAM_CASES = {
     "stream_clean": stream_jobs.stream_clean,
     "raw_stream_scan": stream_jobs.raw_stream_scan,
     "raw_sink": stream_jobs.raw_sink,
+    "raw_topic_headers": stream_jobs.raw_topic_headers,
     "stream_dedup": stream_jobs.stream_dedup,
     "stream_expiry": stream_jobs.stream_expiry,
     "stream_board": stream_jobs.stream_board,

@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -132,17 +133,13 @@ def test_a_failing_purge_does_not_stop_later_ones(spark, tmp_path, monkeypatch):
         "tick_id", F.unix_micros("as_of").alias("us")).orderBy("us").collect()
     failing = purge_ticks[1]["us"]
 
-    def fail_together(*args, **kwargs):
-        raise OSError("made-up storage failure for the test")
-
     real_purge = ArrivalsTable.purge
 
-    def purge(self, as_of):
-        if spark.range(1).select(F.unix_micros(as_of).alias("u")).first()["u"] == failing:
+    def purge(self, as_of, tick_id=None):
+        if as_of == failing:
             raise OSError("made-up failure of one purge")
-        return real_purge(self, as_of)
+        return real_purge(self, as_of, tick_id)
 
-    monkeypatch.setattr(clock, "purge_together", fail_together)
     monkeypatch.setattr(ArrivalsTable, "purge", purge)
     handler = clock.purge_batch(str(tmp_path / "table"), str(tmp_path / "report"), T.table_path(tables, "arrivals_track"))
     handler(T.clock_ticks(spark, tables), 0)
@@ -164,9 +161,9 @@ def test_superseded_folders_are_listed_not_deleted(spark, tmp_path):
     first = table.read().count()
     table.purge("2026-10-25T01:00:00Z")
     old = table.superseded()
-    assert len(old) == 1 and "snap-000001" in old[0]
-    assert (tmp_path / "table" / old[0].rsplit("/", 1)[1]).exists()
-    assert table.read().count() <= first
+    assert len(old) == 12  # an hour of slots
+    assert all(Path(folder).exists() for folder in old)
+    assert table.read().count() == first - spark.read.parquet(*old).count()
 
 
 def test_one_ticks_board_is_read_with_a_pushed_filter(spark, tmp_path):
