@@ -82,6 +82,7 @@ class GatedNetwork:
 
         The first component of a vector starts as the association with label 1.
         """
+        self.scale, self.shift = 1.0, 0.0
         draw = np.random.default_rng(seed)
         words = Words(texts)
         codes, at = np.unique(words.codes, return_inverse=True)
@@ -213,6 +214,22 @@ class GatedNetwork:
                 self.p[k] -= (pace * mean[k] / (1 - 0.9**done) / (np.sqrt(square[k] / (1 - 0.99**done)) + 1e-6)).astype(np.float32)
         return self
 
+    def calibrate(self, texts: list[bytes], labels: np.ndarray, rounds: int = 50) -> GatedNetwork:
+        """Fit the scale and level of text logits to texts that the network was not trained on.
+
+        The highest of many windows lies above most windows seen in training, which alone would
+        mark too many texts. Newton steps on the logistic loss, held back by a weak prior.
+        """
+        found = np.clip(self.score(iter(texts)), 1e-9, 1 - 1e-9)
+        x = np.stack([np.log(found / (1 - found)), np.ones(len(texts))])
+        prior, at = np.array([1.0, 0.0]), np.array([1.0, 0.0])
+        for _ in range(rounds):
+            p = sigmoid(at @ x)
+            slope = x @ (p - labels) + (at - prior)
+            at = at - 0.5 * np.linalg.solve((x * p * (1 - p)) @ x.T + np.eye(2), slope)
+        self.scale, self.shift = max(float(at[0]), 0.05), float(at[1])
+        return self
+
     def score(self, texts: Iterator[bytes]) -> np.ndarray:
         """Probability of label 1 for each text, from its highest window; 0 for a text without words."""
         found, part, size = [np.zeros(0)], [], 0
@@ -230,7 +247,7 @@ class GatedNetwork:
         at, first = words.windows(words.texts, STEP)
         logits = np.concatenate([self.run(projected, at[:, i : i + WINDOWS_AT_ONCE])[0] for i in range(0, at.shape[1], WINDOWS_AT_ONCE)])
         empty = np.array([len(t) == 0 for t in words.texts])
-        return np.where(empty, 0.0, sigmoid(np.maximum.reduceat(logits, first).astype(np.float64)))
+        return np.where(empty, 0.0, sigmoid(self.scale * np.maximum.reduceat(logits, first).astype(np.float64) + self.shift))
 
 
 def association(texts_with: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -16,6 +16,8 @@ from livearrivals.sources.tables import read_table
 SAMPLE = (600, 1200)
 LONGEST = 8000
 STEPS = 220
+#: One text in so many only calibrates the scores, where that gives enough of each class.
+CALIBRATION, LEAST_CALIBRATION = 5, 20
 TOXIC_FROM = 0.7
 
 
@@ -47,7 +49,11 @@ def trained(sample: list[tuple[bytes, int]]) -> GatedNetwork | float:
     if len(set(labels.tolist())) < 2:
         return float(labels[0]) if len(labels) else 0.0
     texts = [text for text, _ in sample]
-    return GatedNetwork(texts, labels).fit(texts, labels, STEPS)
+    aside = np.arange(len(texts)) % CALIBRATION == CALIBRATION - 1  # the sample comes in the order of a hash
+    if min(np.bincount(labels[aside], minlength=2)) < LEAST_CALIBRATION:
+        return GatedNetwork(texts, labels).fit(texts, labels, STEPS)
+    fitted, rest = ([t for t, a in zip(texts, aside, strict=True) if a == side] for side in (False, True))
+    return GatedNetwork(fitted, labels[~aside]).fit(fitted, labels[~aside], STEPS).calibrate(rest, labels[aside])
 
 
 def score(docs: DataFrame, model: GatedNetwork | float, text_col: str = "text") -> DataFrame:
