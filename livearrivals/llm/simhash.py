@@ -83,7 +83,8 @@ def close_pairs(fps: DataFrame, max_bits: int) -> DataFrame:
         three = sum((F.bit_count(segment(differs, i + j)) for j in range(min(3, len(widths)))), F.lit(0))
         chain = chain | ((left["i"] == i) & (three <= 2 if len(widths) > 2 else F.lit(True)))
     near = (left["i"] == right["i"]) & (left["key"] == right["key"]) & (F.col("a") < F.col("b"))
-    return left.join(right, near & chain & (F.bit_count(differs) <= max_bits)).select("a", "b").distinct()
+    # Spark judges a side by its size before the keys multiply it, and would broadcast it through the driver.
+    return left.hint("merge").join(right, near & chain & (F.bit_count(differs) <= max_bits)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id",

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from livearrivals.llm import simhash, substrings, topk
 from livearrivals.llm.components import connected_components
@@ -56,6 +57,13 @@ def test_close_pairs_finds_every_pair(spark, max_bits):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_close_pairs_are_joined_without_a_broadcast(spark):
+    found = simhash.close_pairs(spark.range(500).select(F.xxhash64("id").alias("fp")), 3)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3), (200, 201), (200, 201)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
