@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from livearrivals.llm.byte_tokens import ByteVocabulary
-from livearrivals.llm.columns import Shared, checkpointed, id_and_text, utf8
+from livearrivals.llm.columns import Shared, checkpointed, id_and_text, small_batches, utf8
 from livearrivals.llm.simple8b import Packed, pack, unpack
 from livearrivals.session import run_dir
 from livearrivals.sources.tables import read_table
 
 #: A record is closed when its texts reach this many bytes; a file holds so many records.
-RECORD_BYTES, RECORDS_IN_FILE = 4_000_000, 16
+RECORD_BYTES, RECORDS_IN_FILE = 4_000_000, 4
+#: Texts sent to a worker at once.
+BATCH_TEXTS = 500
 #: Ends each record; eight bytes, so that the words after it stay aligned.
 END_OF_RECORD = "\n-ids8b-"
 #: Words at the head of a record: all its words, documents, documents without an id, tokens, packed words, blocks, wide values.
@@ -81,7 +83,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
     placed = id_and_text(docs, id_col, text_col).withColumn("place", F.monotonically_increasing_id())
     packed = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(work, "record binary")
     # The text writer puts bytes down as they are.
-    packed.select(F.col("record").cast("string")).write.option("lineSep", END_OF_RECORD).option("maxRecordsPerFile", RECORDS_IN_FILE).text(folder)
+    writer = packed.select(F.col("record").cast("string")).write.option("lineSep", END_OF_RECORD).option("maxRecordsPerFile", RECORDS_IN_FILE)
+    with small_batches(docs.sparkSession, BATCH_TEXTS):
+        writer.text(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Workers without a copy of the package run the operators that send objects to them."""
+"""Workers run the operators without a copy of the package, and get texts in small batches."""
 
 import os
 import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow as pa
+
+from livearrivals.llm.columns import BATCH_ROWS, small_batches
+
 SCRIPT = """
 import os, sys
 sys.path.insert(0, sys.argv[1])  # the driver alone finds the package
@@ -41,3 +45,11 @@ def test_operators_run_where_workers_lack_the_package(tmp_path):
     done = subprocess.run([sys.executable, "-c", SCRIPT, root], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
     said = [line for line in done.stderr.splitlines() if not line.lstrip().startswith("at ")]
     assert "all ran" in done.stdout, "\n".join([done.stdout, *said[-40:]])
+
+
+def test_small_batches_reach_the_workers(spark):
+    before = spark.conf.get(BATCH_ROWS)
+    with small_batches(spark, 7):
+        sizes = spark.range(0, 40, 1, 1).mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n long").collect()
+    assert max(r["n"] for r in sizes) <= 7 and sum(r["n"] for r in sizes) == 40
+    assert spark.conf.get(BATCH_ROWS) == before
