@@ -42,6 +42,13 @@ def _and(conds: list[Column]) -> Column:
 MAX_BROADCAST_KEYS = 500_000
 
 
+def stored_near(stored: DataFrame, first_us: int | None, last_us: int | None) -> DataFrame:
+    """Stored rows that arrive from ``first_us`` to ``last_us`` (microseconds): all that can share a key with rows of that span."""
+    if first_us is None:
+        return stored.limit(0)
+    return stored.where(F.col("expected_arrival").between(F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us))))
+
+
 def insert_if_absent(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str] = KEY, incoming_keys: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-from livearrivals.operators.store import assign_seq, insert_if_absent, keep_first, max_seq
+from livearrivals.operators.store import assign_seq, insert_if_absent, keep_first, max_seq, stored_near
 from livearrivals.operators.validate import validate_rows
 from livearrivals.schema import ARRIVAL_ORDER, CLEAN_COLUMNS, TABLE_COLUMNS
 from livearrivals.sources.arrivals_table import ArrivalsTable
@@ -58,7 +58,10 @@ def store_rows(
         write_once(rejected, rejects_root, f"batch-{batch_id:012d}")
         first = first_rows(checked.where(F.col("valid")), order).persist(StorageLevel.MEMORY_AND_DISK)
         stored = table.read()
-        rows = new_table_rows(first, stored, order, max_seq(stored), incoming_keys=first.count())
+        arrives = F.unix_micros("expected_arrival")
+        span = first.agg(F.count("*").alias("keys"), F.min(arrives).alias("first"), F.max(arrives).alias("last")).first()
+        near = stored_near(stored, span["first"], span["last"])
+        rows = new_table_rows(first, near, order, max_seq(stored), incoming_keys=span["keys"])
         if log_root is None:
             return table.append(rows.select(*TABLE_COLUMNS), batch_id)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from livearrivals import jobs, stream_jobs
+from livearrivals.operators.store import stored_near
 from livearrivals.plans.flows import land_by_line
 
 STREAMS = ("raw_stream_scan", "stream_clean", "store_clean_stream", "stream_board", "stream_expiry")
@@ -40,3 +41,9 @@ def test_feeds_keep_their_line_names(spark, tmp_path):
 def test_each_message_is_parsed_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_only_stored_rows_of_the_same_span_are_compared(spark):
+    stored = spark.range(10).select("id", F.timestamp_micros(F.col("id") * 1000).alias("expected_arrival"))
+    assert sorted(r["id"] for r in stored_near(stored, 3000, 6000).collect()) == [3, 4, 5, 6]
+    assert stored_near(stored, None, None).count() == 0
