@@ -22,19 +22,8 @@ def decode_payload(value: Column) -> Column:
 TEXT_FIELDS = [f.name for f in PREDICTION_SCHEMA.fields if f.dataType == T.StringType()]
 # The same elements with text fields that remember the JSON type they came from.
 TYPED_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType) for f in PREDICTION_SCHEMA.fields])
-
-
-def _elements(json_str: Column, element: T.StructType) -> Column:
-    """The payload's elements, or NULL unless the payload is one whole JSON value.
-
-    The parser stops after the first value and would pass over text behind it. Put
-    inside an object, in front of a field, the payload must end where its value ends.
-    """
-    lone = json_str.rlike(r"^\s*\{")
-    enclosed = F.concat(F.lit('{"payload":['), F.when(lone, "[").otherwise(""), json_str, F.when(lone, "]").otherwise(""), F.lit('],"end":1}'))
-    schema = T.StructType([T.StructField("payload", T.ArrayType(T.ArrayType(element))), T.StructField("end", T.IntegerType())])
-    parsed = F.from_json(enclosed, schema, STRICT_JSON)
-    return F.when((parsed["end"] == 1) & (F.size(parsed["payload"]) == 1), parsed["payload"][0])
+# Such a field before a boolean, an object or an array, or a name that may be written with escapes.
+DOUBTFUL = rf'"({"|".join(TEXT_FIELDS)})"\s*:\s*[tf{{\[]|\\u00[4-7]'
 
 
 def is_json(json_str: Column) -> Column:
@@ -61,15 +50,24 @@ def parse_payload(json_str: Column) -> Column:
         fields = [(_text(element[f.name]) if f.name in TEXT_FIELDS else element[f.name]).alias(f.name) for f in PREDICTION_SCHEMA.fields]
         return F.when(element.isNotNull(), F.struct(*fields))
 
-    def checked(parsed: Column) -> Column:
-        # Text fields take any JSON value as its text. Only where one looks like a boolean,
-        # an object or an array is the payload parsed again, with types.
-        texts = F.concat(F.lit("\n"), F.concat_ws("\n", *[parsed[f] for f in TEXT_FIELDS]))
-        doubtful = texts.contains("\ntrue") | texts.contains("\nfalse") | texts.contains("\n{") | texts.contains("\n[")
-        return F.when(doubtful, F.transform(_elements(json_str, TYPED_SCHEMA), typed)).otherwise(parsed)
+    def elements(parsed: Column) -> Column:
+        plain = F.when((parsed["end"] == 1) & (F.size(parsed["payload"]) == 1), parsed["payload"][0])
+        return F.when((parsed["end"] == 2) & (F.size(parsed["typed"]) == 1), F.transform(parsed["typed"][0], typed)).otherwise(plain)
 
+    # The parser stops after the first value and would pass over text behind it. Put inside
+    # an object, in front of a field, the payload must end where its value ends.
+    lone = json_str.rlike(r"^\s*\{")
+    # Text fields take any JSON value as its text. Only where one may hold a boolean, an
+    # object or an array is the payload read with types, which takes longer.
+    doubtful = json_str.rlike(DOUBTFUL)
+    enclosed = F.concat(
+        F.when(doubtful, '{"typed":[').otherwise('{"payload":['), F.when(lone, "[").otherwise(""), json_str,
+        F.when(lone, "]").otherwise(""), F.when(doubtful, '],"end":2}').otherwise('],"end":1}'))
+    schema = T.StructType([
+        T.StructField("payload", T.ArrayType(T.ArrayType(PREDICTION_SCHEMA))), T.StructField("typed", T.ArrayType(T.ArrayType(TYPED_SCHEMA))),
+        T.StructField("end", T.IntegerType())])
     # As an array's only element, the parsed payload is worked out once for all its uses.
-    return F.transform(F.array(_elements(json_str, PREDICTION_SCHEMA)), checked)[0]
+    return F.transform(F.array(F.from_json(enclosed, schema, STRICT_JSON)), elements)[0]
 
 
 def parse_clean_message(json_str: Column) -> Column:
