@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livearrivals.llm.columns import id_and_text, map_batches, utf8
-from livearrivals.llm.rolling import BASES, Powers, WordHashes, window_hashes
+from livearrivals.llm.rolling import BASES, Powers, text_hashes, window_hashes
 from livearrivals.sources.tables import read_table
 
 PERIOD = 21
@@ -28,17 +28,18 @@ NO_ID = (1 << 63) - 1
 
 
 class _Windows:
-    """Word, anchor and window hashes of texts, with what a worker keeps between texts."""
+    """Anchor and window hashes of texts from those of their words."""
 
     def __init__(self, window_words: int):
         self.window, self.anchor = window_words, window_words - PERIOD + 1
-        self.words, self.powers = WordHashes(), [Powers(b) for b in BASES]
+        self.powers = [Powers(b) for b in BASES]
 
     def anchors(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Covered start positions and the anchor hashes there."""
-        found = window_hashes(hashes, self.anchor, self.powers[0])
-        at = np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[np.arange(len(found)) % PERIOD])
-        return at, found[at]
+        starts = max(0, len(hashes) - self.anchor + 1)
+        at = (np.arange(0, starts, PERIOD)[:, None] + np.array(COVER)).ravel()
+        at = at[: np.searchsorted(at, starts)]
+        return at, window_hashes(hashes, self.anchor, self.powers[0], at)
 
     def full(self, hashes: np.ndarray) -> np.ndarray:
         """Two independent hashes of each full window, of 64 and 32 bits, as one array of records."""
@@ -70,7 +71,7 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
     windows = _Windows(window_words)
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.unique(windows.anchors(windows.words.of(t.split()))[1]) for t in utf8(batch["text"])]
+        found = [np.unique(windows.anchors(hashes)[1]) for hashes in text_hashes(utf8(batch["text"]))]
         ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found])
         return pa.record_batch({"anchor": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64), "doc_id": ids})
 
@@ -81,8 +82,7 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
 
     def extend(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        for text, anchors in zip(utf8(batch["text"]), batch["anchors"], strict=True):
-            hashes = windows.words.of(text.split())
+        for hashes, anchors in zip(text_hashes(utf8(batch["text"])), batch["anchors"], strict=True):
             at = windows.near(hashes, anchors.values.to_numpy().view(np.uint64))
             found.append(np.unique(windows.full(hashes)[at]))
         ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found])
@@ -125,16 +125,18 @@ def remove_repeats(docs: DataFrame, window_words: int = 50, id_col: str = "doc_i
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, kept = [], []
+        hashed = text_hashes(utf8(batch["text"].filter(batch["repeats"].is_valid())))
         for text, copied, repeats in zip(utf8(batch["text"]), batch["copied"].to_pylist(), batch["repeats"], strict=True):
+            hashes = next(hashed) if repeats.is_valid else None
             words = text.split()
             counts.append(len(words))
             if copied and len(words) >= window_words:
                 kept.append(b"")
                 continue
-            if not repeats.is_valid or len(words) < window_words:
+            if hashes is None or len(words) < window_words:
                 kept.append(b" ".join(words))
                 continue
-            starts = np.isin(windows.full(windows.words.of(words))["h1"], repeats.values.to_numpy())
+            starts = np.isin(windows.full(hashes)["h1"], repeats.values.to_numpy())
             edges = np.zeros(len(words) + 1, np.int64)
             edges[: len(starts)] += starts
             edges[window_words:] -= starts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from livearrivals.llm import simhash, substrings, topk
 from livearrivals.llm.components import connected_components
+from livearrivals.llm.rolling import text_hashes
 
 TEXTS = "doc_id long, text string, fp string, component_id int"
 
@@ -142,3 +143,14 @@ def test_digest_counts_removed_words(spark, tmp_path):
     found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in substrings.without_repeated_passages(spark, str(tmp_path)).collect()}
     digest = {kept: hashlib.sha256(kept.encode()).hexdigest() for kept in (text, "tail", "")}
     assert found == {1: (60, 0, digest[text]), 2: (61, 60, digest["tail"]), 3: (0, 0, digest[""])}
+
+
+def test_hashes_of_whole_texts_tell_words_apart():
+    dice = random.Random(8)
+    letters = [b"a", b"b", b"\0", b"\xc3\xa9", b"\x1c", b"\xc2\xa0", b" ", b"\t", b"\r\n", b"word", b"x" * 8, b"y" * 61]
+    texts = [b"", b" ", b"z" * 300_000, *(b"".join(dice.choices(letters, k=dice.randrange(40))) for _ in range(20_000)), b""]
+    words, hashes = {}, list(text_hashes(texts))
+    for text, found in zip(texts, hashes, strict=True):
+        for word, value in zip(text.split(), found.tolist(), strict=True):
+            assert words.setdefault(word, value) == value
+    assert len(set(words.values())) == len(words) > 10_000
