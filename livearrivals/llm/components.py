@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     allowed. Returns (node, component). Every pass links each node's
     neighbours to the smallest one (first the larger neighbours, then the
     smaller), which keeps components whole and turns them into stars after a
-    few passes. Loops and edges with a null end are ignored; no edges give no rows.
+    few passes. All joins shuffle both sides, so that no table of nodes passes
+    through the driver. Loops and edges with a null end are ignored; no edges give no rows.
     """
     spark = edges.sparkSession
     links = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -34,12 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _link_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return both.where("b > a").join(low, "a").select(F.col("low").alias("a"), "b").distinct()
+    return both.where("b > a").join(low.hint("merge"), "a").select(F.col("low").alias("a"), "b").distinct()
 
 
 def _link_smaller(links: DataFrame) -> DataFrame:
     low = links.groupBy("b").agg(F.min("a").alias("low"))
-    others = links.join(low, "b").where("a != low").select(F.col("low").alias("a"), F.col("a").alias("b"))
+    others = links.join(low.hint("merge"), "b").where("a != low").select(F.col("low").alias("a"), F.col("a").alias("b"))
     return others.unionByName(low.select(F.col("low").alias("a"), "b")).distinct()
 
 

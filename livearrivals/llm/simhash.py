@@ -96,14 +96,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     fingerprints (exact copies, repeated rows, all empty or null texts) are
     joined without forming pairs. A null doc_id never names a component; a
     component of such rows only has component_id null. An empty table gives no rows.
+    All joins shuffle both sides, so that no table of fingerprints passes through the driver.
     """
     fps = checkpointed(docs.sparkSession, fingerprints(docs, shingle_words, id_col, text_col))
     distinct = fps.groupBy("fp").agg(F.min("doc_id").alias("first"))
     linked = connected_components(close_pairs(distinct.select("fp"), max_bits))
-    members = distinct.join(linked, F.col("fp") == F.col("node"), "left")
+    members = distinct.join(linked.hint("merge"), F.col("fp") == F.col("node"), "left")
     members = members.select("fp", "first", F.coalesce("component", "fp").alias("root"))
     smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    return fps.join(members.join(smallest, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    named = members.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return fps.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

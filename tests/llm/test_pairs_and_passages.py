@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from livearrivals.llm import simhash, substrings, topk
-from livearrivals.llm.components import connected_components
+from livearrivals.llm.components import _link_larger, _link_smaller, connected_components
 from livearrivals.llm.rolling import text_hashes
 
 TEXTS = "doc_id long, text string, fp string, component_id int"
@@ -154,3 +154,13 @@ def test_hashes_of_whole_texts_tell_words_apart():
         for word, value in zip(text.split(), found.tolist(), strict=True):
             assert words.setdefault(word, value) == value
     assert len(set(words.values())) == len(words) > 10_000
+
+
+def test_no_table_of_near_duplicates_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a text of its own {i % 7}") for i in range(20)], "doc_id long, text string")
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 9)], "a long, b long")
+    for table in (simhash.near_duplicates(docs), _link_larger(links), _link_smaller(links)):
+        table.collect()
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert "Broadcast" not in plan
